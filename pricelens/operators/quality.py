@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 
 from pricelens.functions import top_category_id
 
-BY_SKU = Window.partitionBy("product_id").orderBy("dt")
+
+
+def _by_sku() -> Window:
+    """Each SKU's fact rows in day order."""
+    return Window.partitionBy("product_id").orderBy("dt")
+
 
 # Jump threshold: a move of more than 300% against the previous observed day.
 JUMP_RATIO = 3.0
@@ -43,7 +48,7 @@ def price_jump_flags(fact: DataFrame, symmetric: bool = False) -> DataFrame:
     row is never flagged. ``symmetric=True`` also flags a fall to under a
     quarter of the previous price.
     """
-    prev = F.lag("price").over(BY_SKU)
+    prev = F.lag("price").over(_by_sku())
     return (
         fact.select("dt", "product_id", "price")
         .withColumn("prev_price", prev)
@@ -103,7 +108,7 @@ def quarantine_abnormal(fact: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _gaps(fact: DataFrame, data_end: Column | None) -> DataFrame:
     """Each fact row with the length and last day of the run of missing days after it."""
     end = fact.agg(F.max("dt")).scalar() if data_end is None else data_end
-    gap_end = F.coalesce(F.date_sub(F.lead("dt").over(BY_SKU), 1), end)
+    gap_end = F.coalesce(F.date_sub(F.lead("dt").over(_by_sku()), 1), end)
     return (
         fact.select("dt", "product_id", "price")
         .withColumn("gap_end", gap_end)

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
+from pyspark.sql import SparkSession
+
+from pricelens.sources.sinks import lake_root
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -63,3 +68,13 @@ FACT_SCHEMA = "dt DATE, product_id BIGINT, category_id BIGINT, name STRING, pric
 INDEX_SCHEMA = "dt DATE, index_level STRING, category_name STRING, index_type STRING, index_value DOUBLE"
 FACT_SORT = ["dt", "category_id", "product_id"]
 INDEX_SORT = ["dt", "index_level", "category_name", "index_type"]
+
+
+def job_lake(spark: SparkSession, job: str, raw_root: str) -> Lake:
+    """Lake folder of one job over one raw folder.
+
+    The raw folder's hash is part of the path, so tables and state kept for
+    one set of inputs are never read by a run over another.
+    """
+    tag = hashlib.sha1(raw_root.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return Lake(f"{lake_root(spark)}/{job}/{tag}")

@@ -15,10 +15,10 @@ from pricelens.operators import quality as qa
 from pricelens.operators.report import overall_series
 from pricelens.plans import inputs
 from pricelens.plans.indices import COMPUTE_PRICE_INDEX_SQL
-from pricelens.plans.lake import INDEX_SCHEMA, INDEX_SORT, Lake
+from pricelens.plans.lake import INDEX_SCHEMA, INDEX_SORT, job_lake
 from pricelens.plans.sql_common import FACT_CTE, KEPT_CTE, LINES_CTE, TERMS_CTE, laspeyres_select, with_ctes
 from pricelens.sources import read_quotes
-from pricelens.sources.sinks import export_index_csv, lake_root, overwrite_table, read_partitioned, write_partitioned
+from pricelens.sources.sinks import export_index_csv, overwrite_table, read_partitioned, write_partitioned
 
 log = logging.getLogger(__name__)
 
@@ -99,7 +99,7 @@ def mad_outliers_approx(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_abnormal(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows flagged as a jump or an outlier, written to the review table."""
     flagged, _ = qa.quarantine_abnormal(inputs.fact(spark, root))
-    lake = Lake(f"{lake_root(spark)}/quarantine_abnormal")
+    lake = job_lake(spark, "quarantine_abnormal", root)
     overwrite_table(flagged, lake.review)
     return spark.read.parquet(lake.review)
 
@@ -165,7 +165,7 @@ def cleaned_price_index(spark: SparkSession, root: str) -> DataFrame:
     index, flagged = cleaned_index(
         inputs.fact(spark, root), inputs.products(spark, root), inputs.categories(spark, root)
     )
-    lake = Lake(f"{lake_root(spark)}/cleaned_price_index")
+    lake = job_lake(spark, "cleaned_price_index", root)
     overwrite_table(flagged, lake.review)
     write_partitioned(index, lake.index, INDEX_SORT)
     return read_partitioned(spark, lake.index, INDEX_SCHEMA).select(*INDEX_COLUMNS)
@@ -239,7 +239,7 @@ def publish_gated_index(spark: SparkSession, root: str) -> DataFrame:
     """
     from pricelens.plans.indices import compute_price_index
 
-    lake = Lake(f"{lake_root(spark)}/publish_gated_index")
+    lake = job_lake(spark, "publish_gated_index", root)
     index = compute_price_index(spark, root)
     write_partitioned(index, lake.path("staging_index"), INDEX_SORT)
     staged = read_partitioned(spark, lake.path("staging_index"), INDEX_SCHEMA)
