@@ -14,9 +14,7 @@ from pricelens.labels import TOP_LEVEL_SPAN
 # A regular daily file is named daily_prices_YYYYMMDD.csv.
 DAILY_FILE_PATTERN = r"^daily_prices_[0-9]{8}\.csv$"
 # Hive-style day directory holding the file: .../dt=YYYYMMDD/<file name>.
-_DAY_DIRECTORY = r"(?:^|/)dt=([0-9]{8})/[^/]*$"
-_LAST_SEGMENT = r"([^/]*)$"
-_FILE_NAME_DAY = r"^daily_prices_([0-9]{8})\.csv$"
+_DAY_DIRECTORY_PATTERN = r"^dt=[0-9]{8}$"
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -25,8 +23,12 @@ def _col(c: Column | str) -> Column:
 
 
 def file_name(path: Column | str) -> Column:
-    """Last segment of an object key or path."""
-    return F.regexp_extract(_col(path), _LAST_SEGMENT, 1)
+    """Last segment of an object key or path.
+
+    ``substring_index`` finds it in one backward scan; an end-anchored regex
+    would retry from every position and costs several times more per row.
+    """
+    return F.substring_index(_col(path), "/", -1)
 
 
 def is_daily_file(path: Column | str) -> Column:
@@ -36,14 +38,17 @@ def is_daily_file(path: Column | str) -> Column:
 
 def directory_day(path: Column | str) -> Column:
     """Date of the ``dt=YYYYMMDD`` directory holding the file; NULL if absent or impossible."""
-    digits = F.regexp_extract(_col(path), _DAY_DIRECTORY, 1)
-    return F.try_to_date(F.nullif(digits, F.lit("")), "yyyyMMdd")
+    p = _col(path)
+    parent = F.substring_index(F.substring_index(p, "/", -2), "/", 1)
+    digits = F.when(p.contains("/") & parent.rlike(_DAY_DIRECTORY_PATTERN), F.substring(parent, 4, 8))
+    return F.try_to_date(digits, "yyyyMMdd")
 
 
 def file_name_day(path: Column | str) -> Column:
     """Date in a ``daily_prices_YYYYMMDD.csv`` file name; NULL if the name or date is bad."""
-    digits = F.regexp_extract(file_name(path), _FILE_NAME_DAY, 1)
-    return F.try_to_date(F.nullif(digits, F.lit("")), "yyyyMMdd")
+    name = file_name(path)
+    digits = F.when(name.rlike(DAILY_FILE_PATTERN), F.substring(name, 14, 8))
+    return F.try_to_date(digits, "yyyyMMdd")
 
 
 def finite_positive(x: Column | str) -> Column:

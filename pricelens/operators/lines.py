@@ -31,13 +31,13 @@ LINE_KEY = ["source_file", "line_no"]
 REJECT_REASONS = ["bad_file", "null_product_id", "bad_price", "negative_volume"]
 
 
-def dated_lines(quotes: DataFrame, dating: str = "directory") -> DataFrame:
-    """Add ``dt`` and ``file_ok`` to raw quote lines.
+def dated_files(quotes: DataFrame, dating: str = "directory") -> DataFrame:
+    """One row per distinct ``source_file`` with its ``dt`` and ``file_ok``.
 
-    ``dating='directory'`` dates a line by the ``dt=YYYYMMDD`` folder of its
-    file and requires a regular daily file name; ``dating='file_name'`` dates it
-    by the digits of ``daily_prices_YYYYMMDD.csv`` and ignores the folder.
-    Files with impossible dates get a NULL ``dt`` and ``file_ok = false``.
+    ``dating='directory'`` dates a file by its ``dt=YYYYMMDD`` folder and
+    requires a regular daily file name; ``dating='file_name'`` dates it by the
+    digits of ``daily_prices_YYYYMMDD.csv`` and ignores the folder. Files with
+    impossible dates get a NULL ``dt`` and ``file_ok = false``.
     """
     if dating == "directory":
         dt = directory_day("source_file")
@@ -47,7 +47,34 @@ def dated_lines(quotes: DataFrame, dating: str = "directory") -> DataFrame:
         ok = dt.isNotNull()
     else:
         raise ValueError(f"unknown dating {dating!r}")
-    return quotes.withColumn("dt", dt).withColumn("file_ok", F.coalesce(ok, F.lit(False)))
+    # Two aggregations: the first collapses lines to files (map-side, cheap per
+    # line); the second parses each key once. Its attributes are aggregate
+    # outputs, so Catalyst cannot rewrite a filter on them in terms of
+    # source_file and push the parsing back onto every line through the join,
+    # and the summed line count keeps the first aggregation from being
+    # folded into the second.
+    per_file = quotes.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines"))
+    return per_file.groupBy("source_file").agg(
+        F.first(dt).alias("dt"),
+        F.first(F.coalesce(ok, F.lit(False))).alias("file_ok"),
+        F.sum("lines").alias("lines"),
+    )
+
+
+def dated_lines(quotes: DataFrame, dating: str = "directory") -> DataFrame:
+    """Add ``dt`` and ``file_ok`` (see :func:`dated_files`) to raw quote lines.
+
+    The day and validity depend only on the file key, so they are worked out
+    once per distinct file and joined back: a file holds thousands of lines,
+    and parsing the key per line would cost more than the rest of the merge.
+    The file table is a few bytes per file, so the planner broadcasts it by
+    its measured size; a file with a third of all lines is then never
+    gathered into one task.
+    """
+    files = dated_files(quotes, dating).drop("lines")
+    return quotes.join(files, "source_file", "left").withColumn(
+        "file_ok", F.coalesce(F.col("file_ok"), F.lit(False))
+    )
 
 
 def usable_line(c_product_id: Column | None = None, c_price: Column | None = None) -> Column:

@@ -52,6 +52,7 @@ def _read(spark: SparkSession, root: str, name: str, columns: dict[str, str]) ->
     return df.select([F.col(c).cast(t).alias(c) for c, t in columns.items()])
 
 
+
 def read_quotes(spark: SparkSession, root: str) -> DataFrame:
     """Raw quote lines, one row per data line of a daily CSV file."""
     return _read(spark, root, "price_quotes", QUOTE_COLUMNS)
