@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions import top_category_id
+from pricelens.operators.quantiles import exact_medians
 
 
 
@@ -58,25 +59,31 @@ def price_jump_flags(fact: DataFrame, symmetric: bool = False) -> DataFrame:
 
 def _median_stats(grouped: DataFrame, approx: bool) -> DataFrame:
     """Per ``(dt, top_category_id)``: median price, then the median absolute deviation."""
-
-    def med(c: str) -> Column:
-        return F.percentile_approx(c, 0.5, APPROX_ACCURACY) if approx else F.median(c)
-
-    medians = grouped.groupBy("dt", "top_category_id").agg(med("price").cast("double").alias("median_price"))
-    deviations = grouped.join(medians, ["dt", "top_category_id"]).withColumn(
-        "abs_dev", F.abs(F.col("price") - F.col("median_price"))
-    )
-    mads = deviations.groupBy("dt", "top_category_id").agg(med("abs_dev").cast("double").alias("mad"))
-    return medians.join(mads, ["dt", "top_category_id"])
+    keys = ["dt", "top_category_id"]
+    if approx:
+        medians = grouped.groupBy(*keys).agg(
+            F.percentile_approx("price", 0.5, APPROX_ACCURACY).cast("double").alias("median_price")
+        )
+    else:
+        medians = exact_medians(grouped, keys, "price").withColumnRenamed("median", "median_price")
+    deviations = grouped.join(medians, keys).withColumn("abs_dev", F.abs(F.col("price") - F.col("median_price")))
+    if approx:
+        mads = deviations.groupBy(*keys).agg(
+            F.percentile_approx("abs_dev", 0.5, APPROX_ACCURACY).cast("double").alias("mad")
+        )
+    else:
+        mads = exact_medians(deviations, keys, "abs_dev").withColumnRenamed("median", "mad")
+    return medians.join(mads, keys)
 
 
 def mad_outliers(fact: DataFrame, approx: bool = False) -> DataFrame:
     """Flag prices more than 5 MADs from their top-level category's median that day.
 
     Rows without a category form no group and are never flagged; a group whose
-    MAD is 0 flags nothing. ``approx=True`` uses a bounded-memory quantile
-    sketch (rank error 0.1% of the group) for groups too large for exact
-    medians, whose memory grows with the number of distinct prices.
+    MAD is 0 flags nothing. Exact medians come from
+    :func:`pricelens.operators.quantiles.exact_medians`, which never gathers a
+    group into one task; ``approx=True`` uses a single quantile-sketch pass
+    (rank error 0.1% of the group) instead, cheaper when exactness can give.
     """
     rows = fact.select(
         "dt", "product_id", "price", top_category_id("category_id").alias("top_category_id")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.operators.dimensions import load_category_dimension, load_product_dimension
+from pricelens.operators.materialize import reusable
 from pricelens.operators.lines import daily_price_fact, daily_price_volume, kept_lines
 from pricelens.sources import read_categories, read_products, read_quotes
 
@@ -22,20 +23,6 @@ def lines(spark: SparkSession, root: str, dating: str = "directory") -> DataFram
     return kept_lines(read_quotes(spark, root), dating)
 
 
-def reusable(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once when it feeds several branches of one plan.
-
-    With a checkpoint directory configured for the session (shared storage
-    on a cluster), ``df`` is checkpointed there: it is computed once, its
-    lineage is cut, and a lost executor costs a re-read rather than a
-    recomputation from raw quotes. Without one, ``df`` is returned as is and
-    each branch recomputes it.
-    """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
-
-
 def fact(spark: SparkSession, root: str, quotes: DataFrame | None = None) -> DataFrame:
     """The daily price fact built from the raw quotes (or from ``quotes`` if given)."""
     q = read_quotes(spark, root) if quotes is None else quotes

@@ -1,4 +1,4 @@
-"""Building blocks of the DuckDB reference SQL used to test the Spark queries.
+"""Building blocks of the DuckDB check SQL used to test the Spark queries.
 
 Each query module composes these common table expressions into a top-level
 ``*_SQL`` constant that states, in plain SQL over the raw tables, what the
