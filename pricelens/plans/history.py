@@ -29,6 +29,7 @@ from pricelens.labels import INDEX_KEY, LASPEYRES
 from pricelens.operators import index as ix
 from pricelens.operators import lines as ln
 from pricelens.operators.dimensions import top_level_names, weight_terms
+from pricelens.operators.materialize import reusable
 from pricelens.plans import inputs
 from pricelens.plans.indices import COMPUTE_PRICE_INDEX_SQL
 from pricelens.plans.sql_common import FACT_CTE, KEPT_CTE, TERMS_CTE, laspeyres_select
@@ -72,10 +73,13 @@ def first_published_index(
     quotes: DataFrame, products: DataFrame, categories: DataFrame, delay: _dt.timedelta = PUBLICATION_DELAY
 ) -> DataFrame:
     """Each day's index rows as first published, from lines arrived by ``dt + delay``."""
-    lines = ln.unique_lines(
-        ln.kept_lines(quotes)
-        .withColumn("vis", _visibility_day(delay))
-        .select("dt", "product_id", "price", "source_file", "line_no", "vis")
+    # Four branches below read these lines; materialise them once.
+    lines = reusable(
+        ln.unique_lines(
+            ln.kept_lines(quotes)
+            .withColumn("vis", _visibility_day(delay))
+            .select("dt", "product_id", "price", "source_file", "line_no", "vis")
+        )
     )
 
     # Base day of each day's snapshot: running minimum of line dates over visibility days.

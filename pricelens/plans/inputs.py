@@ -23,10 +23,14 @@ def lines(spark: SparkSession, root: str, dating: str = "directory") -> DataFram
     return kept_lines(read_quotes(spark, root), dating)
 
 
-def fact(spark: SparkSession, root: str, quotes: DataFrame | None = None) -> DataFrame:
-    """The daily price fact built from the raw quotes (or from ``quotes`` if given)."""
+def fact(spark: SparkSession, root: str, quotes: DataFrame | None = None, reuse: bool = True) -> DataFrame:
+    """The daily price fact built from the raw quotes (or from ``quotes`` if given).
+
+    ``reuse=False`` skips materialising it, for callers that only write it once.
+    """
     q = read_quotes(spark, root) if quotes is None else quotes
-    return reusable(daily_price_fact(kept_lines(q)))
+    f = daily_price_fact(kept_lines(q))
+    return reusable(f) if reuse else f
 
 
 def fact_with_volume(spark: SparkSession, root: str) -> DataFrame:

@@ -46,19 +46,34 @@ DEFAULT_DATABASE = "pricelens"
 # ------------------------------------------------------------------ full refresh
 
 def full_refresh_job(
-    spark: SparkSession, raw_root: str, lake: Lake, database: str | None = DEFAULT_DATABASE
+    spark: SparkSession,
+    raw_root: str,
+    lake: Lake,
+    database: str | None = DEFAULT_DATABASE,
+    limit_files: int | None = None,
+    skip_daily: bool = False,
 ) -> DataFrame:
     """Rebuild dimensions, quarantine, fact, index and CSV export from raw; safe to rerun.
 
     Every table is replaced whole, so a second run leaves identical tables.
     The index is computed from the stored fact and dimensions.
+    ``limit_files`` loads only the first N valid daily files in key order (a
+    smoke run; ``None`` loads all), and ``skip_daily`` keeps the stored fact
+    and rebuilds everything else.
     """
     overwrite_table(inputs.categories(spark, raw_root), lake.categories)
     overwrite_table(inputs.products(spark, raw_root), lake.products)
     quotes = read_quotes(spark, raw_root)
-    rejected = ln.validate_quotes(quotes).where(F.col("reject_reason").isNotNull())
-    overwrite_table(rejected, lake.quarantine)
-    write_partitioned(inputs.fact(spark, raw_root, quotes), lake.fact, FACT_SORT)
+    if limit_files is not None:
+        first = (
+            ln.dated_files(quotes).where(F.col("file_ok")).select("source_file")
+            .orderBy("source_file").limit(limit_files)
+        )
+        quotes = quotes.join(first, "source_file", "left_semi")
+    if not skip_daily:
+        rejected = ln.validate_quotes(quotes).where(F.col("reject_reason").isNotNull())
+        overwrite_table(rejected, lake.quarantine)
+        write_partitioned(inputs.fact(spark, raw_root, quotes, reuse=False), lake.fact, FACT_SORT)
 
     categories = spark.read.parquet(lake.categories)
     products = spark.read.parquet(lake.products)
