@@ -33,7 +33,11 @@ def quotes(spark: SparkSession, days: dict[str, list[tuple]], feed: str = "feed0
     """
     rows = []
     for day, lines in days.items():
-        d = dt.datetime.strptime(day, "%Y%m%d").replace(tzinfo=UTC)
+        try:
+            d = dt.datetime.strptime(day, "%Y%m%d").replace(tzinfo=UTC)
+        except ValueError:
+            # An impossible day in a key still needs an arrival time.
+            d = dt.datetime(2025, 3, 1, tzinfo=UTC)
         key = f"{feed}/raw/daily_price/dt={day}/daily_prices_{day}.csv"
         for i, line in enumerate(lines, start=1):
             pid, price, *rest = line
