@@ -7,17 +7,15 @@ from pyspark.sql import DataFrame
 
 
 def reusable(df: DataFrame, small: bool = False) -> DataFrame:
-    """Materialise ``df`` once when it feeds several branches of one plan.
+    """Materialise ``df`` once when it feeds several branches or actions.
 
     With a checkpoint directory configured for the session (shared storage
     on a cluster), ``df`` is checkpointed there: it is computed once, its
     lineage is cut, and a lost executor costs a re-read rather than a
-    recomputation. Without one, a ``small`` table (bounded by groups, not
-    rows) is cached, which Spark recomputes from lineage if an executor is
-    lost; anything else is returned as is and each branch recomputes it.
+    recomputation. Without one, ``df`` is persisted in memory and on local
+    disk, which Spark rebuilds from lineage if an executor is lost. ``small``
+    marks tables bounded by groups rather than rows; they are treated alike.
     """
     if df.sparkSession.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
-    if small:
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
-    return df
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -163,6 +163,9 @@ def increment_day(spark: SparkSession, raw_root: str, day: _dt.date, lake: Lake)
     rerun for the same day changes nothing else.
     """
     quotes = read_quotes(spark, raw_root)
+    # Lines of ``day`` sit under a dt=YYYYMMDD folder; this cheap superset
+    # filter on the key spares the day's merge from touching other days.
+    day_quotes = quotes.where(F.col("source_file").contains(f"dt={day:%Y%m%d}/"))
     if not _has_table(spark, lake.basket):
         build_state(spark, ln.kept_lines(quotes).where(F.col("dt") < F.lit(day)), lake)
     state_base = spark.read.parquet(lake.basket)
@@ -173,12 +176,12 @@ def increment_day(spark: SparkSession, raw_root: str, day: _dt.date, lake: Lake)
         state_base = spark.read.parquet(lake.basket)
         base_date = state_base.agg(F.min("base_date")).scalar()
 
-    verdicts = ln.validate_quotes(quotes).where(F.col("dt") == F.lit(day))
+    verdicts = ln.validate_quotes(day_quotes).where(F.col("dt") == F.lit(day))
     write_partitioned(
         verdicts.where(F.col("reject_reason").isNotNull()).select("dt", "source_file", "line_no", "reject_reason"),
         lake.quarantine, ["dt", "source_file", "line_no"], grain="day", dynamic=True,
     )
-    day_fact = ln.daily_price_fact(ln.kept_lines(quotes).where(F.col("dt") == F.lit(day)))
+    day_fact = ln.daily_price_fact(ln.kept_lines(day_quotes).where(F.col("dt") == F.lit(day)))
     write_partitioned(day_fact, lake.fact, FACT_SORT, grain="day", dynamic=True)
 
     stored_day = read_partitioned(spark, lake.fact, FACT_SCHEMA, grain="day").where(F.col("dt") == F.lit(day))

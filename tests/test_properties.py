@@ -28,7 +28,10 @@ def test_exact_medians_match_numpy_on_skewed_groups(spark):
             rows.append((g, round(rng.lognormvariate(3, 1), 2)))
     rows += [(3, 5.0)] * 40 + [(4, 9.5)] + [(5, None), (1, None)]
     df = spark.createDataFrame(rows, "g int, x double")
-    got = {r["g"]: r["median"] for r in exact_medians(df, ["g"], "x", buckets=16).collect()}
+    bucketed = exact_medians(df, ["g"], "x", buckets=16, buffer_limit=10)
+    buffered = exact_medians(df, ["g"], "x")
+    got = {r["g"]: r["median"] for r in bucketed.collect()}
+    assert got == pytest.approx({r["g"]: r["median"] for r in buffered.collect()}, abs=1e-12)
     for g in {r[0] for r in rows}:
         vals = [x for k, x in rows if k == g and x is not None]
         if vals:
