@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricelens.labels import ALL_CATEGORIES, CATEGORY_LEVEL, FISHER, LASPEYRES, OVERALL_LEVEL
 from pricelens.operators import basket as bk
 from pricelens.operators import index as ix
-from pricelens.operators.dimensions import sku_top_names
+from pricelens.operators.dimensions import sku_top_names, top_level_names, weight_terms
 from pricelens.plans import inputs
 from pricelens.sources import read_products
 from pricelens.plans.sql_common import (
@@ -327,3 +327,89 @@ TREND_BY_TYPE_SQL = (
     f"SELECT dt, index_type, index_value FROM ({FISHER_INDEX_SQL}) "
     "WHERE index_type IN ('laspeyres', 'fisher') ORDER BY dt, index_type"
 )
+
+
+# ---------------------------------------------------------------- analysis
+
+def index_contributions(spark: SparkSession, root: str) -> DataFrame:
+    """Each top-level category's contribution to the overall index, per day.
+
+    ``weight_share`` is the category's share of the day's counted weight and
+    ``contribution = 100 * sum(w * pt / p0 over the category) / sum(w over all)``,
+    so the contributions of all categories (plus SKUs whose top-level node has
+    no name) add up to the overall index. One join and one aggregation, as
+    for the index itself.
+    """
+    fact = inputs.fact(spark, root)
+    products = inputs.products(spark, root)
+    categories = inputs.categories(spark, root)
+    weights = ix.series_weights(weight_terms(products, categories), top_level_names(categories))
+    sums = ix.laspeyres_sums(fact, bk.base_prices(fact), weights, ["index_level", "category_name"])
+    overall = sums.where(F.col("index_level") == OVERALL_LEVEL).select("dt", F.col("den").alias("total_weight"))
+    return (
+        sums.where(F.col("index_level") == CATEGORY_LEVEL)
+        .join(overall, "dt")
+        .select(
+            "dt",
+            "category_name",
+            F.try_divide(F.col("den"), F.col("total_weight")).alias("weight_share"),
+            ix.ratio_index("num", "total_weight").alias("contribution"),
+        )
+    )
+
+
+INDEX_CONTRIBUTIONS_SQL = (
+    with_ctes(LINES_CTE, KEPT_CTE, FACT_CTE, TERMS_CTE)
+    + """, base AS (SELECT product_id, price AS p0 FROM fact WHERE dt = (SELECT min(dt) FROM fact)),
+m AS (
+  SELECT f.dt, f.product_id, f.price AS pt, b.p0, t.w, t.top_id
+  FROM fact f JOIN base b USING (product_id) JOIN terms t USING (product_id) WHERE b.p0 > 0
+),
+tot AS (SELECT dt, sum(w) AS tw FROM m GROUP BY dt)
+SELECT m.dt, tops.category_name, sum(w) / nullif(tot.tw, 0) AS weight_share,
+       100 * sum(w * pt / p0) / nullif(tot.tw, 0) AS contribution
+FROM m JOIN tops USING (top_id) JOIN tot USING (dt) GROUP BY m.dt, tops.category_name, tot.tw
+"""
+)
+
+
+def weight_normalisation(spark: SparkSession, root: str) -> DataFrame:
+    """Check the weights the index assumes are normalised.
+
+    One row per category node: its own weight, the sum of its level's
+    weights, and the number and summed weight of its usable products. A level
+    sum far from 1, or a product weight sum far from 1 inside a category,
+    shows weights that the index silently renormalises.
+    """
+    categories = inputs.categories(spark, root)
+    products = inputs.products(spark, root)
+    per_level = categories.groupBy("hierarchy").agg(F.sum("weight").alias("level_weight_sum"))
+    per_category = products.groupBy("category_id").agg(
+        F.count(F.lit(1)).alias("products"), F.sum("weight").alias("product_weight_sum")
+    )
+    nodes = categories.groupBy("category_id", "hierarchy").agg(F.sum("weight").alias("category_weight"))
+    return (
+        nodes.join(per_level, "hierarchy")
+        .join(per_category, "category_id", "left")
+        .select(
+            "category_id",
+            "hierarchy",
+            "category_weight",
+            "level_weight_sum",
+            F.coalesce("products", F.lit(0)).alias("products"),
+            "product_weight_sum",
+        )
+    )
+
+
+WEIGHT_NORMALISATION_SQL = """
+WITH nodes AS (SELECT category_id, hierarchy, sum(weight) AS category_weight FROM category_tree GROUP BY ALL),
+lv AS (SELECT hierarchy, sum(weight) AS level_weight_sum FROM category_tree GROUP BY hierarchy),
+pc AS (
+  SELECT category_id, count(*) AS products, sum(weight) AS product_weight_sum FROM product_catalog
+  WHERE product_id IS NOT NULL AND category_id IS NOT NULL AND price IS NOT NULL GROUP BY category_id
+)
+SELECT n.category_id, n.hierarchy, n.category_weight, lv.level_weight_sum,
+       coalesce(pc.products, 0) AS products, pc.product_weight_sum
+FROM nodes n JOIN lv USING (hierarchy) LEFT JOIN pc USING (category_id)
+"""

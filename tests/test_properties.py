@@ -133,3 +133,15 @@ def test_plans_stay_in_the_jvm_and_push_filters(spark, small_root):
     fact_plan = _plan(ln.daily_price_fact(ln.kept_lines(read_quotes(spark, small_root))))
     assert "GreaterThan(price,0.0)" in fact_plan
     assert "CartesianProduct" not in fact_plan and "BroadcastNestedLoopJoin" not in fact_plan
+
+
+def test_contributions_add_up_to_the_overall_index(spark, small_root):
+    from pricelens.labels import ALL_CATEGORIES
+
+    contrib = indices.index_contributions(spark, small_root).groupBy("dt").agg(F.sum("contribution").alias("c"))
+    overall = indices.compute_price_index(spark, small_root).where(F.col("category_name") == ALL_CATEGORIES)
+    # SKUs whose top-level node has no name count only overall, so the sum is at most the overall value.
+    joined = overall.join(contrib, "dt")
+    assert joined.where(F.col("c") > F.col("index_value") * (1 + 1e-9)).count() == 0
+    shares = indices.index_contributions(spark, small_root).groupBy("dt").agg(F.sum("weight_share").alias("s"))
+    assert shares.where(F.col("s") > 1 + 1e-9).count() == 0
