@@ -145,3 +145,28 @@ def test_contributions_add_up_to_the_overall_index(spark, small_root):
     assert joined.where(F.col("c") > F.col("index_value") * (1 + 1e-9)).count() == 0
     shares = indices.index_contributions(spark, small_root).groupBy("dt").agg(F.sum("weight_share").alias("s"))
     assert shares.where(F.col("s") > 1 + 1e-9).count() == 0
+
+
+def test_results_hold_without_broadcast_joins(spark, small_root):
+    """At large scale the planner sort-merges instead of broadcasting; results must not change."""
+    key = ["dt", "index_level", "category_name"]
+    with_broadcast = indices.compute_price_index(spark, small_root).collect()
+    old = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = indices.compute_price_index(spark, small_root)
+        plan = _plan(df)
+        without = df.collect()
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+    a = {tuple(r[k] for k in key): r["index_value"] for r in with_broadcast}
+    b = {tuple(r[k] for k in key): r["index_value"] for r in without}
+    assert a.keys() == b.keys()
+    for k in a:
+        if a[k] is None:
+            assert b[k] is None
+        else:
+            assert b[k] == pytest.approx(a[k], rel=1e-12)
