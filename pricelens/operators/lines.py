@@ -170,15 +170,18 @@ def daily_volume_weighted_price(lines: DataFrame) -> DataFrame:
 
     Only lines with a non-null, non-negative volume weigh in. ``price`` is NULL
     when the volume sums to 0 or no such line exists (then ``volume`` is 0).
+    The amount ``sum(price * volume)`` is summed in decimal, so it is exact and
+    does not depend on the order partial sums arrive in; a double sum would
+    move quotients that end in 5 at the fifth decimal to either side.
     """
     v = _usable_volume()
     volume = F.coalesce(F.sum(v), F.lit(0)).cast("bigint")
-    amount = F.sum(F.col("price") * v)
+    amount = F.sum(F.col("price").cast("decimal(24,8)") * v.cast("decimal(12,0)")).cast("double")
     return (
         unique_lines(lines.select("dt", "product_id", "price", "sales_volume", *LINE_KEY))
         .groupBy("dt", "product_id")
         .agg(
-            round_half_even(F.try_divide(amount, F.nullif(volume, F.lit(0))), 4).alias("price"),
+            round_half_even(F.try_divide(amount, F.nullif(volume, F.lit(0)).cast("double")), 4).alias("price"),
             volume.alias("volume"),
         )
     )
