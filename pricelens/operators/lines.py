@@ -159,7 +159,10 @@ def daily_arithmetic_price(lines: DataFrame) -> DataFrame:
         unique_lines(lines.select("dt", "product_id", "price", *LINE_KEY))
         .groupBy("dt", "product_id")
         .agg(
-            round_half_even(F.avg("price"), 4).alias("price"),
+            # Exact decimal sum, as in daily_volume_weighted_price, so ties round alike every run.
+            round_half_even(
+                F.sum(F.col("price").cast("decimal(24,8)")).cast("double") / F.count(F.lit(1)).cast("double"), 4
+            ).alias("price"),
             F.count(F.lit(1)).alias("n_quotes"),
         )
     )
