@@ -173,7 +173,7 @@ kept AS (
     AND price IS NOT NULL AND NOT isnan(price) AND isfinite(price) AND price > 0
 ),
 days AS (SELECT DISTINCT dt AS d FROM kept),
-vis AS (SELECT k.*, d.d FROM kept k JOIN days d ON k.ingest_ts <= CAST(d.d AS TIMESTAMPTZ) + INTERVAL 30 HOUR),
+vis AS (SELECT k.*, d.d FROM kept k JOIN days d ON timezone('UTC', k.ingest_ts) <= CAST(d.d AS TIMESTAMP) + INTERVAL 30 HOUR),
 snap AS (
   SELECT d, dt, product_id, round_even(exp(avg(ln(price))) * 10000, 0) / 10000 AS price FROM vis GROUP BY d, dt, product_id
 ),
