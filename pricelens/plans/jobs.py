@@ -92,13 +92,13 @@ def full_refresh_job(
     for name, df in tables.items():
         report_count(df, name)
     if database:
-        for name, path in [
-            ("dim_category", lake.categories),
-            ("dim_product", lake.products),
-            ("fact_sku_daily_price", lake.fact),
-            ("price_index_daily", lake.index),
+        for name, path, partitioned in [
+            ("dim_category", lake.categories, False),
+            ("dim_product", lake.products, False),
+            ("fact_sku_daily_price", lake.fact, True),
+            ("price_index_daily", lake.index, True),
         ]:
-            register_table(spark, database, name, path)
+            register_table(spark, database, name, path, partitioned)
     return index
 
 

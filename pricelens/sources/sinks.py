@@ -82,11 +82,18 @@ def overwrite_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def register_table(spark: SparkSession, database: str, name: str, path: str) -> None:
-    """Create ``database.name`` over ``path`` if absent, and refresh its file listing."""
+def register_table(spark: SparkSession, database: str, name: str, path: str, partitioned: bool = False) -> None:
+    """Create ``database.name`` over ``path`` if absent, and refresh its file listing.
+
+    A partitioned table also has its partition folders recovered into the
+    catalog, so new months written by this run are visible to SQL.
+    """
+    table = f"`{database}`.`{name}`"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` USING parquet LOCATION '{path}'")
-    spark.sql(f"REFRESH TABLE `{database}`.`{name}`")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{path}'")
+    if partitioned:
+        spark.sql(f"MSCK REPAIR TABLE {table}")
+    spark.sql(f"REFRESH TABLE {table}")
 
 
 def report_count(df: DataFrame, label: str) -> int:

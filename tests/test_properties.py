@@ -120,6 +120,7 @@ def test_full_refresh_is_idempotent(spark, small_root):
     assert first == second
     keys = [(r[0], r[1], r[2], r[3]) for r in second]
     assert len(keys) == len(set(keys))
+    assert spark.sql("SELECT count(*) FROM pricelens.price_index_daily").first()[0] == len(second)
 
 
 def _plan(df) -> str:
