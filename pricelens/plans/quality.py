@@ -12,6 +12,7 @@ from pricelens.operators import basket as bk
 from pricelens.operators import index as ix
 from pricelens.operators import lines as ln
 from pricelens.operators import quality as qa
+from pricelens.operators.materialize import reusable
 from pricelens.operators.report import overall_series
 from pricelens.plans import inputs
 from pricelens.plans.indices import COMPUTE_PRICE_INDEX_SQL
@@ -144,30 +145,36 @@ FILLED_LASPEYRES_INDEX_SQL = (
 )
 
 
-def cleaned_index(fact: DataFrame, products: DataFrame, categories: DataFrame) -> tuple[DataFrame, DataFrame]:
+def cleaned_index(
+    fact: DataFrame, products: DataFrame, categories: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Full cleaning chain: quarantine jumps and outliers, fill short gaps, index.
 
-    Returns ``(index, flagged)``; the base day is the earliest day left after
-    quarantine.
+    Returns ``(index, flagged, filled)``: the index, the quarantined rows and
+    the cleaned fact with its ``is_filled`` marks. The base day is the
+    earliest day left after quarantine.
     """
     flagged, kept = qa.quarantine_abnormal(fact)
     filled = qa.fill_short_gaps(kept)
     index = ix.compute_price_index(filled, products, categories)
-    return index, flagged
+    return index, flagged, filled
 
 
 def cleaned_price_index(spark: SparkSession, root: str) -> DataFrame:
     """Index after validation, merge, jump and outlier quarantine and gap filling.
 
-    Flagged rows go to the review table and the index is stored, both under
-    the job's lake folder; the stored index is returned.
+    Flagged rows go to the review table, the cleaned fact is stored with its
+    ``is_filled`` marks, and the index is stored, all under the job's lake
+    folder; the stored index is returned.
     """
-    index, flagged = cleaned_index(
-        inputs.fact(spark, root), inputs.products(spark, root), inputs.categories(spark, root)
-    )
+    products, categories = inputs.products(spark, root), inputs.categories(spark, root)
+    _, flagged, filled = cleaned_index(inputs.fact(spark, root), products, categories)
     lake = job_lake(spark, "cleaned_price_index", root)
     overwrite_table(flagged, lake.review)
-    write_partitioned(index, lake.index, INDEX_SORT)
+    cleaned_fact = lake.path("cleaned_fact")
+    write_partitioned(filled, cleaned_fact, ["dt", "product_id"])
+    stored = read_partitioned(spark, cleaned_fact, "dt DATE, product_id BIGINT, price DOUBLE, is_filled BOOLEAN")
+    write_partitioned(ix.compute_price_index(stored, products, categories), lake.index, INDEX_SORT)
     return read_partitioned(spark, lake.index, INDEX_SCHEMA).select(*INDEX_COLUMNS)
 
 
@@ -240,10 +247,8 @@ def publish_gated_index(spark: SparkSession, root: str) -> DataFrame:
     from pricelens.plans.indices import compute_price_index
 
     lake = job_lake(spark, "publish_gated_index", root)
-    index = compute_price_index(spark, root)
-    write_partitioned(index, lake.path("staging_index"), INDEX_SORT)
-    staged = read_partitioned(spark, lake.path("staging_index"), INDEX_SCHEMA)
-    passing, gate = gated_index(staged)
+    index = reusable(compute_price_index(spark, root))
+    passing, gate = gated_index(index)
     alert_blocked(gate)
     write_partitioned(passing, lake.index, INDEX_SORT)
     published = read_partitioned(spark, lake.index, INDEX_SCHEMA).select(*INDEX_COLUMNS)
