@@ -23,7 +23,7 @@ FOOD, ELEC = "食品", "电子"
 
 @pytest.fixture(scope="module")
 def g1(spark):
-    """A small market: 2 top categories, 5 priced SKUs, 4 days of quotes."""
+    """A small market: 2 top categories, 5 priced SKUs, 4 days of quotes (all rows invented)."""
     cats = b.categories(spark, [
         (1000000, FOOD, 1, 0.6, None, None),
         (1010000, "粮食", 2, 0.4, None, 1000000),
