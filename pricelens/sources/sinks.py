@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.functions import month_key, round_half_even
+from pricelens.operators.materialize import reusable
 
 log = logging.getLogger(__name__)
 
@@ -48,8 +49,10 @@ def write_partitioned(
     """Write ``df`` split by month (``grain='month'``) or by ``dt`` (``grain='day'``), sorted by key.
 
     ``dynamic=True`` replaces only the partitions present in ``df``; otherwise
-    the whole table is replaced.
+    the whole table is replaced. Range partitioning samples its input in a
+    job of its own, so ``df`` is materialised first and computed only once.
     """
+    df = reusable(df)
     if grain == "month":
         df = df.withColumn(MONTH, month_key("dt"))
         part = MONTH
