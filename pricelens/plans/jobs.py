@@ -176,9 +176,9 @@ def increment_day(spark: SparkSession, raw_root: str, day: _dt.date, lake: Lake)
         state_base = spark.read.parquet(lake.basket)
         base_date = state_base.agg(F.min("base_date")).scalar()
 
-    verdicts = ln.validate_quotes(day_quotes).where(F.col("dt") == F.lit(day))
+    checked = ln.validate_quotes(day_quotes).where(F.col("dt") == F.lit(day))
     write_partitioned(
-        verdicts.where(F.col("reject_reason").isNotNull()).select("dt", "source_file", "line_no", "reject_reason"),
+        checked.where(F.col("reject_reason").isNotNull()).select("dt", "source_file", "line_no", "reject_reason"),
         lake.quarantine, ["dt", "source_file", "line_no"], grain="day", dynamic=True,
     )
     day_fact = ln.daily_price_fact(ln.kept_lines(day_quotes).where(F.col("dt") == F.lit(day)))

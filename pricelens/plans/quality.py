@@ -267,10 +267,10 @@ def daily_quality_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per day: files, input lines, valid lines, abnormal and filled prices, index change."""
     from pricelens.plans.indices import compute_price_index
 
-    verdicts = ln.validate_quotes(read_quotes(spark, root)).where(
+    checked = ln.validate_quotes(read_quotes(spark, root)).where(
         F.col("reject_reason").isNull() | (F.col("reject_reason") != "bad_file")
     )
-    per_day = verdicts.groupBy("dt").agg(
+    per_day = checked.groupBy("dt").agg(
         F.count_distinct("source_file").alias("files"),
         F.count(F.lit(1)).alias("input_rows"),
         F.count_if(F.col("reject_reason").isNull()).alias("valid_rows"),
