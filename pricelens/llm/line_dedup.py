@@ -37,13 +37,15 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_length: int
         docs.select("doc_id", F.xxhash64("text").alias("content"), _line_keys(F.col("text"), min_length).alias("keys")),
         "line-keys",
     )
-    common = (
+    # Stored, so that the join below shuffles both sides anew and Spark can split the key of a very common line.
+    common = stored(
         keyed.select(F.explode(F.array_distinct("keys")).alias("key"))
         .where(F.col("key").isNotNull())
         .groupBy("key")
         .agg(F.count("*").alias("documents"))
         .where(F.col("documents") >= min_documents)
-        .select("key")
+        .select("key"),
+        "common-lines",
     )
     dropped = (
         keyed.select("doc_id", "content", F.posexplode("keys").alias("position", "key"))
