@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from array import array
 from collections.abc import Collection, Iterator
 
 import numpy as np
@@ -20,7 +21,12 @@ from pricelens.llm.token_file import TokenFileReader, TokenFileWriter
 
 #: A space between two blanks: byte-level pre-tokenization doesn't always start a piece there.
 INNER_SPACE = re.compile(r" (?<=\s )\s")
-KNOWN_PIECES = 500_000
+KNOWN_PIECES = 1_000_000
+#: Byte-level models spell each byte as one character: printable ones as in Latin-1, all others from U+0100 on.
+SPELLED = {b: 256 + i for i, b in enumerate(b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))}
+#: Below this character, ``str.isalpha`` and the pre-tokenizer agree about letters in every version of Unicode.
+LATIN_END = "\u0250"
+SPACE = chr(SPELLED[32])
 MANIFEST = "file string, place int, n_docs long, n_tokens long"
 
 
@@ -30,21 +36,48 @@ class Encoder:
     Strings of special tokens in a text are ordinary text. With a byte-level
     tokenizer each space in a text starts a new piece, so texts are cut there and
     the library encodes each distinct piece once; the pieces are kept, up to
-    ``KNOWN_PIECES``. Texts with runs of blanks and other tokenizers are encoded whole.
+    ``KNOWN_PIECES``. A piece of Latin letters needs no further cutting and goes
+    to the library's model directly. Texts with runs of blanks and other
+    tokenizers are encoded whole.
     """
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.typecode = "H" if self.width == 2 else "I"
         self.by_piece = type(self.tokenizer.pre_tokenizer).__name__ == "ByteLevel" and not self.tokenizer.pre_tokenizer.add_prefix_space
         self.by_piece &= self.tokenizer.normalizer is None
         self.pieces: dict[str, bytes] = {}
+        self.marks = dict(zip(",.", self._encode([",", "."])))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, f"<u{self.width}").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _word(self, piece: str) -> bytes | None:
+        """Ids of a piece of Latin letters, with or without a space before them; None for any other."""
+        if piece not in self.pieces:
+            letters = piece.removeprefix(" ")
+            if not letters.isalpha() or max(letters) >= LATIN_END:
+                return None
+            spelled = piece.replace(" ", SPACE) if piece.isascii() else piece.encode().decode("latin-1").translate(SPELLED)
+            self.pieces[piece] = array(self.typecode, [t.id for t in self.model.tokenize(spelled)]).tobytes()
+        return self.pieces[piece]
+
+    def _learn(self, pieces: set[str]) -> None:
+        rest = []
+        for piece in pieces:
+            # A full stop or comma after a word is a token of its own.
+            mark = piece[-1:] if piece[-1:] in self.marks else ""
+            word = self._word(piece.removesuffix(mark))
+            if word is None:
+                rest.append(piece)
+            elif mark:
+                self.pieces[piece] = word + self.marks[mark]
+        self.pieces.update(zip(rest, self._encode(rest)))
+
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
         cut = [t.split(" ") if self.by_piece and not INNER_SPACE.search(t) else None for t in texts]
         # The first piece has no space before it, so it is known under another name.
@@ -52,8 +85,7 @@ class Encoder:
             pieces[1:] = [f" {p}" for p in pieces[1:]]
         if len(self.pieces) > KNOWN_PIECES:
             self.pieces.clear()
-        new = list({p for pieces in cut if pieces for p in pieces} - self.pieces.keys())
-        self.pieces.update(zip(new, self._encode(new)))
+        self._learn({p for pieces in cut if pieces for p in pieces} - self.pieces.keys())
         for text, pieces in zip(texts, cut):
             yield b"".join(map(self.pieces.__getitem__, pieces)) if pieces else self._encode([text])[0]
 
