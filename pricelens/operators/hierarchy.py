@@ -12,39 +12,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.operators.index import laspeyres
+from pricelens.operators.materialize import reusable
 
 
 def category_ancestors(categories: DataFrame) -> DataFrame:
     """``(category_id, ancestor_id, ancestor_level, distance)``, each node with itself at distance 0.
 
     Parent links are followed until a NULL parent or a parent id that is not a
-    node. The walk is a recursive common table expression, so any depth works;
-    a node already on the current path is not revisited, so a cyclic tree
-    still terminates. Repeated category rows do not repeat output rows.
+    node. Joining the links found so far to themselves doubles their reach each
+    time, so a tree of any depth takes few joins; it ends when no pair of nodes is
+    new, which it also does if the tree has a cycle. Repeated category rows do not
+    repeat output rows.
     """
-    spark = categories.sparkSession
-    return spark.sql(
-        """
-        WITH RECURSIVE
-          nodes AS (SELECT category_id, min(hierarchy) AS hierarchy FROM {cats} GROUP BY category_id),
-          edges AS (
-            SELECT DISTINCT c.category_id, c.parent
-            FROM {cats} c JOIN nodes n ON c.parent = n.category_id
-          ),
-          chain (category_id, ancestor_id, distance, path) AS (
-            SELECT category_id, category_id, 0, array(category_id) FROM nodes
-            UNION ALL
-            SELECT ch.category_id, e.parent, ch.distance + 1, array_append(ch.path, e.parent)
-            FROM chain ch JOIN edges e ON ch.ancestor_id = e.category_id
-            WHERE NOT array_contains(ch.path, e.parent)
-          )
-        SELECT ch.category_id, ch.ancestor_id, CAST(n.hierarchy AS SMALLINT) AS ancestor_level,
-               CAST(min(ch.distance) AS INT) AS distance
-        FROM chain ch JOIN nodes n ON ch.ancestor_id = n.category_id
-        GROUP BY ch.category_id, ch.ancestor_id, n.hierarchy
-        """,
-        cats=categories.select("category_id", "hierarchy", "parent"),
-    )
+    levels = node_levels(categories).withColumnRenamed("category_id", "ancestor_id")
+    parents = categories.select("category_id", F.col("parent").alias("ancestor_id")).distinct()
+    itself = categories.select("category_id", F.col("category_id").alias("ancestor_id"), F.lit(0).alias("distance")).distinct()
+    chains = itself.union(parents.join(levels.select("ancestor_id"), "ancestor_id").select("category_id", "ancestor_id", F.lit(1)))
+    chains, known = reusable(_shortest(chains)), 0
+    while (found := chains.count()) > known:
+        known = found
+        further = chains.select(F.col("category_id").alias("ancestor_id"), F.col("ancestor_id").alias("further"), F.col("distance").alias("more"))
+        longer = chains.join(further, "ancestor_id").select("category_id", F.col("further").alias("ancestor_id"), (F.col("distance") + F.col("more")).alias("distance"))
+        chains = reusable(_shortest(longer))
+    return chains.join(levels, "ancestor_id").select("category_id", "ancestor_id", F.col("hierarchy").alias("ancestor_level"), "distance")
+
+
+def _shortest(chains: DataFrame) -> DataFrame:
+    return chains.groupBy("category_id", "ancestor_id").agg(F.min("distance").alias("distance"))
 
 
 def node_levels(categories: DataFrame) -> DataFrame:

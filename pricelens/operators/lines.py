@@ -15,7 +15,7 @@ tenth of a day's quotes leaves each task as one partial row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions import (
@@ -54,16 +54,11 @@ def dated_files(quotes: DataFrame, dating: str = "directory") -> DataFrame:
     # and the summed line count keeps the first aggregation from being
     # folded into the second.
     per_file = quotes.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines"))
-    files = per_file.groupBy("source_file").agg(
+    return per_file.groupBy("source_file").agg(
         F.first(dt).alias("dt"),
         F.first(F.coalesce(ok, F.lit(False))).alias("file_ok"),
         F.sum("lines").alias("lines"),
     )
-    # A dense id in key order stands in for the key in line keys: ordering by
-    # (file_id, line_no) is ordering by (source_file, line_no), and the
-    # deduplication shuffle moves 8 bytes per line instead of the key. The
-    # ranking window spans the file table only, one row per file.
-    return files.withColumn("file_id", F.dense_rank().over(Window.orderBy("source_file")).cast("long"))
 
 
 def dated_lines(quotes: DataFrame, dating: str = "directory") -> DataFrame:
@@ -98,23 +93,18 @@ def kept_lines(quotes: DataFrame, dating: str = "directory") -> DataFrame:
     return dated_lines(quotes, dating).where(F.col("file_ok") & usable_line()).drop("file_ok")
 
 
-def line_key(lines: DataFrame) -> list[str]:
-    """Columns identifying a line: ``(file_id, line_no)`` when files carry ids, else ``(source_file, line_no)``."""
-    return ["file_id", "line_no"] if "file_id" in lines.columns else LINE_KEY
-
-
 def unique_lines(lines: DataFrame) -> DataFrame:
     """Collapse copies of a line to one row.
 
-    ``dt`` and ``product_id`` are functions of the line, so they join the key:
-    that lets a later filter on either push below the deduplication.
+    ``lines`` holds the line key; rows equal in it are equal in every column, so
+    plain distinct rows are distinct lines, and the planner can hash them.
     """
-    return lines.dropDuplicates(["dt", "product_id", *line_key(lines)])
+    return lines.distinct()
 
 
-def _first_non_null(c: str, key: list[str]) -> Column:
+def _first_non_null(c: str) -> Column:
     """First non-null value of ``c`` in line order."""
-    order = F.when(F.col(c).isNotNull(), F.struct(*key))
+    order = F.when(F.col(c).isNotNull(), F.struct(*LINE_KEY))
     return F.min_by(c, order)
 
 
@@ -127,6 +117,19 @@ def _usable_volume() -> Column:
     return F.when(v >= 0, v)
 
 
+def _stable_sum(value: Column, times: Column | None = None) -> Column:
+    """Sum of ``value`` (times a whole number) that doesn't depend on the order of its parts.
+
+    Prices have up to four decimals. Their ten-thousandths are whole numbers,
+    which doubles add exactly; what other values have beyond them is added apart.
+    """
+    whole = F.rint(value * 10000)
+    rest = value - whole / 10000
+    if times is not None:
+        whole, rest = whole * times, rest * times
+    return F.sum(whole) / 10000 + F.sum(rest)
+
+
 def daily_price_fact(lines: DataFrame) -> DataFrame:
     """The daily price fact: one row per ``(dt, product_id)``.
 
@@ -135,13 +138,12 @@ def daily_price_fact(lines: DataFrame) -> DataFrame:
     non-null value in ``(source_file, line_no)`` order. Input is
     :func:`kept_lines` output.
     """
-    key = line_key(lines)
     return (
-        unique_lines(lines.select("dt", "product_id", "category_id", "name", "price", *key))
+        unique_lines(lines.select("dt", "product_id", "category_id", "name", "price", *LINE_KEY))
         .groupBy("dt", "product_id")
         .agg(
-            _first_non_null("category_id", key).alias("category_id"),
-            _first_non_null("name", key).alias("name"),
+            _first_non_null("category_id").alias("category_id"),
+            _first_non_null("name").alias("name"),
             round_half_even(_geometric_mean(), 4).alias("price"),
         )
     )
@@ -155,7 +157,7 @@ def daily_price_volume(lines: DataFrame) -> DataFrame:
     between price and quantity.
     """
     return (
-        unique_lines(lines.select("dt", "product_id", "price", "sales_volume", *line_key(lines)))
+        unique_lines(lines.select("dt", "product_id", "price", "sales_volume", *LINE_KEY))
         .groupBy("dt", "product_id")
         .agg(
             round_half_even(_geometric_mean(), 4).alias("price"),
@@ -167,13 +169,10 @@ def daily_price_volume(lines: DataFrame) -> DataFrame:
 def daily_arithmetic_price(lines: DataFrame) -> DataFrame:
     """Alternative merge: arithmetic mean of the day's distinct lines, with their count."""
     return (
-        unique_lines(lines.select("dt", "product_id", "price", *line_key(lines)))
+        unique_lines(lines.select("dt", "product_id", "price", *LINE_KEY))
         .groupBy("dt", "product_id")
         .agg(
-            # Exact decimal sum, as in daily_volume_weighted_price, so ties round alike every run.
-            round_half_even(
-                F.sum(F.col("price").cast("decimal(24,8)")).cast("double") / F.count(F.lit(1)).cast("double"), 4
-            ).alias("price"),
+            round_half_even(_stable_sum(F.col("price")) / F.count(F.lit(1)), 4).alias("price"),
             F.count(F.lit(1)).alias("n_quotes"),
         )
     )
@@ -184,15 +183,14 @@ def daily_volume_weighted_price(lines: DataFrame) -> DataFrame:
 
     Only lines with a non-null, non-negative volume weigh in. ``price`` is NULL
     when the volume sums to 0 or no such line exists (then ``volume`` is 0).
-    The amount ``sum(price * volume)`` is summed in decimal, so it is exact and
-    does not depend on the order partial sums arrive in; a double sum would
-    move quotients that end in 5 at the fifth decimal to either side.
+    The amount does not depend on the order in which partial sums arrive, which
+    could move quotients that end in 5 at the fifth decimal to either side.
     """
     v = _usable_volume()
     volume = F.coalesce(F.sum(v), F.lit(0)).cast("bigint")
-    amount = F.sum(F.col("price").cast("decimal(24,8)") * v.cast("decimal(12,0)")).cast("double")
+    amount = _stable_sum(F.col("price"), v.cast("double"))
     return (
-        unique_lines(lines.select("dt", "product_id", "price", "sales_volume", *line_key(lines)))
+        unique_lines(lines.select("dt", "product_id", "price", "sales_volume", *LINE_KEY))
         .groupBy("dt", "product_id")
         .agg(
             round_half_even(F.try_divide(amount, F.nullif(volume, F.lit(0)).cast("double")), 4).alias("price"),

@@ -21,8 +21,6 @@ from pricelens.operators.materialize import reusable
 # Buckets per group and the quantile sketch's accuracy (rank error 1/accuracy).
 BUCKETS = 128
 SKETCH_ACCURACY = 10_000
-# Largest group whose values may sit in one aggregation buffer (8 bytes each).
-BUFFER_LIMIT = 1_000_000
 
 
 def _between(lo: Column, k: Column, hi: Column) -> Column:
@@ -35,28 +33,14 @@ def exact_medians(
     value_col: str,
     buckets: int = BUCKETS,
     accuracy: int = SKETCH_ACCURACY,
-    buffer_limit: int = BUFFER_LIMIT,
 ) -> DataFrame:
     """``(*group_cols, median)``: the exact median of ``value_col`` per group.
 
     For an even count the median is the mean of the two middle values. NULL
-    values are ignored; a group of only NULLs has no row. One counting pass
-    finds the largest group: when it holds at most ``buffer_limit`` values,
-    Spark's one-pass ``median`` is used, as its buffer is then bounded;
-    otherwise the bucketed selection below runs.
+    values are ignored; a group of only NULLs has no row.
     """
     g = list(group_cols)
-    v = F.col(value_col)
-    rows = values.where(v.isNotNull()).select(*g, v.cast("double").alias("v"))
-    largest = rows.groupBy(*g).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
-    if largest is None or largest <= buffer_limit:
-        return rows.groupBy(*g).agg(F.median("v").alias("median"))
-    return _bucketed_medians(rows, g, buckets, accuracy)
-
-
-def _bucketed_medians(rows: DataFrame, g: list[str], buckets: int, accuracy: int) -> DataFrame:
-    """Exact medians of ``v`` per group ``g`` through quantile buckets."""
-
+    rows = values.where(F.col(value_col).isNotNull()).select(*g, F.col(value_col).cast("double").alias("v"))
     probs = [i / buckets for i in range(1, buckets)]
     # One row per group: reused by every later step, so materialised once.
     sketch = reusable(

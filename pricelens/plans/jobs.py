@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,6 +121,7 @@ def export_index_csv(spark: SparkSession, root: str) -> DataFrame:
     return (
         spark.read.schema(INDEX_SCHEMA)
         .option("header", True)
+        .option("escape", '"')
         .csv(lake.result)
         .orderBy("dt", "index_level", "category_name")
     )
@@ -146,35 +148,36 @@ def build_state(spark: SparkSession, lines: DataFrame, lake: Lake) -> None:
 
 
 def _has_table(spark: SparkSession, path: str) -> bool:
+    """Whether a table is stored under ``path``; a storage error is not an answer and rises."""
     try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
+        return not spark.read.parquet(path).isEmpty()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 
 def increment_day(spark: SparkSession, raw_root: str, day: _dt.date, lake: Lake) -> DataFrame:
     """T+1 run for ``day``: validate, quarantine, merge and index that day only.
 
-    The base day and basket come from the stored state. If there is no state
-    yet, it is built from the days before ``day``; if ``day`` falls at or
-    before the stored base day, the state is rebuilt from all days. Only
-    ``day``'s partitions of the fact, quarantine and index are replaced, so a
-    rerun for the same day changes nothing else.
+    The base day and basket come from the stored state. Without one, it is
+    built from all days up to ``day``. If ``day`` is the stored base day or lies
+    before it, every index value may change: the state, the fact and the index
+    are rebuilt for all stored days. Otherwise only ``day``'s partitions of the
+    fact, quarantine and index are replaced. A rerun changes nothing.
     """
     quotes = read_quotes(spark, raw_root)
     # Lines of ``day`` sit under a dt=YYYYMMDD folder; this cheap superset
     # filter on the key spares the day's merge from touching other days.
     day_quotes = quotes.where(F.col("source_file").contains(f"dt={day:%Y%m%d}/"))
-    if not _has_table(spark, lake.basket):
-        build_state(spark, ln.kept_lines(quotes).where(F.col("dt") < F.lit(day)), lake)
+    last_day, rebuild = day, False
+    if _has_table(spark, lake.basket):
+        rebuild = spark.read.parquet(lake.basket).agg(F.min("base_date")).first()[0] >= day
+        last_day = max(day, read_partitioned(spark, lake.fact, FACT_SCHEMA, grain="day").agg(F.max("dt")).first()[0])
+    if rebuild or not _has_table(spark, lake.basket):
+        build_state(spark, ln.kept_lines(quotes).where(F.col("dt") <= F.lit(last_day)), lake)
     state_base = spark.read.parquet(lake.basket)
     base_date = state_base.agg(F.min("base_date")).scalar()
-    rebuild = state_base.where(F.col("base_date") >= F.lit(day)).limit(1).count() > 0
-    if rebuild:
-        build_state(spark, ln.kept_lines(quotes).where(F.col("dt") <= F.lit(day)), lake)
-        state_base = spark.read.parquet(lake.basket)
-        base_date = state_base.agg(F.min("base_date")).scalar()
 
     checked = ln.validate_quotes(day_quotes).where(F.col("dt") == F.lit(day))
     write_partitioned(
@@ -184,11 +187,13 @@ def increment_day(spark: SparkSession, raw_root: str, day: _dt.date, lake: Lake)
     day_fact = ln.daily_price_fact(ln.kept_lines(day_quotes).where(F.col("dt") == F.lit(day)))
     write_partitioned(day_fact, lake.fact, FACT_SORT, grain="day", dynamic=True)
 
-    stored_day = read_partitioned(spark, lake.fact, FACT_SCHEMA, grain="day").where(F.col("dt") == F.lit(day))
+    stored = read_partitioned(spark, lake.fact, FACT_SCHEMA, grain="day")
+    stored_day = stored.where(F.col("dt") == F.lit(day))
     products = inputs.products(spark, raw_root)
     categories = inputs.categories(spark, raw_root)
-    day_index = ix.compute_price_index(stored_day, products, categories, base=state_base.select("product_id", "p0"))
-    write_partitioned(day_index, lake.index, INDEX_SORT, grain="day", dynamic=True)
+    changed = stored if rebuild else stored_day
+    new_index = ix.compute_price_index(changed, products, categories, base=state_base.select("product_id", "p0"))
+    write_partitioned(new_index, lake.index, INDEX_SORT, grain="day", dynamic=True)
 
     last = spark.read.parquet(lake.last_prices)
     today = stored_day.select("product_id", F.col("dt").alias("d"), F.col("price").alias("p"))

@@ -11,6 +11,7 @@ alone would send a whole month to one task.
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,15 +86,29 @@ def overwrite_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def _plain_path(path: str) -> str:
+    """``path`` without the spellings in which a local folder can be given."""
+    return re.sub(r"^file:/+", "/", path).rstrip("/")
+
+
 def register_table(spark: SparkSession, database: str, name: str, path: str, partitioned: bool = False) -> None:
-    """Create ``database.name`` over ``path`` if absent, and refresh its file listing.
+    """Make ``database.name`` a table over ``path``, and refresh its file listing.
 
+    A table that a former run registered over another folder is registered anew;
+    its files stay. A table whose files the catalog owns is an error.
     A partitioned table also has its partition folders recovered into the
     catalog, so new months written by this run are visible to SQL.
     """
     table = f"`{database}`.`{name}`"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{path}'")
+    create = f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{path}'"
+    spark.sql(create)
+    known = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    if _plain_path(known["Location"]) != _plain_path(path):
+        if known["Type"] != "EXTERNAL":
+            raise ValueError(f"{table} exists and its files belong to the catalog")
+        spark.sql(f"DROP TABLE {table}")
+        spark.sql(create)
     if partitioned:
         spark.sql(f"MSCK REPAIR TABLE {table}")
     spark.sql(f"REFRESH TABLE {table}")
@@ -129,5 +144,8 @@ def export_index_csv(index: DataFrame, path: str) -> None:
         .write.mode("overwrite")
         .option("header", True)
         .option("encoding", "UTF-8")
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )

@@ -210,3 +210,25 @@ def test_publish_gate(spark):
     )
     got = [r["blocked"] for r in qa.publish_gate(overall).orderBy("dt").collect()]
     assert got == [False, False, True, True]
+
+
+def test_means_of_extreme_prices_and_volumes(spark):
+    quotes = b.quotes(spark, {
+        "20250101": [(1, 1e17, 1), (1, 3e17, 1), (2, 2.5, 10**13), (2, 5.5, 2 * 10**13), (3, 0.12345, 1), (3, 0.12355, 1), (4, 1.0, None)],
+    })
+    lines = ln.kept_lines(quotes)
+    mean = {r["product_id"]: (r["price"], r["n_quotes"]) for r in ln.daily_arithmetic_price(lines).collect()}
+    assert mean == {1: (2e17, 2), 2: (4.0, 2), 3: (0.1235, 2), 4: (1.0, 1)}
+    weighted = {r["product_id"]: (r["price"], r["volume"]) for r in ln.daily_volume_weighted_price(lines).collect()}
+    assert weighted == {1: (2e17, 2), 2: (4.5, 3 * 10**13), 3: (0.1235, 2), 4: (None, 0)}
+
+
+def test_ancestors_of_a_deep_tree_and_of_a_cycle(spark):
+    deep = [(i, f"n{i}", i, 1.0, None, i - 1 if i > 1 else None) for i in range(1, 131)]
+    ring = [(1000, "x", 1, 1.0, None, 1002), (1001, "y", 2, 1.0, None, 1000), (1002, "z", 3, 1.0, None, 1001), (2000, "side branch", 2, 1.0, None, 9)]
+    found = category_ancestors(load_category_dimension(b.categories(spark, deep + ring + ring[:1]))).collect()
+    got = {(r["category_id"], r["ancestor_id"]): (r["ancestor_level"], r["distance"]) for r in found}
+    want = {(i, j): (j, i - j) for i in range(1, 131) for j in range(1, i + 1)} | {(2000, 2000): (2, 0)}
+    want |= {(2000, j): (j, 10 - j) for j in range(1, 10)}
+    want |= {(1000 + i, 1000 + j): (j + 1, (i - j) % 3) for i in range(3) for j in range(3)}
+    assert got == want and len(found) == len(got)

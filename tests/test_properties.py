@@ -28,10 +28,8 @@ def test_exact_medians_match_numpy_on_skewed_groups(spark):
             rows.append((g, round(rng.lognormvariate(3, 1), 2)))
     rows += [(3, 5.0)] * 40 + [(4, 9.5)] + [(5, None), (1, None)]
     df = spark.createDataFrame(rows, "g int, x double")
-    bucketed = exact_medians(df, ["g"], "x", buckets=16, buffer_limit=10)
-    buffered = exact_medians(df, ["g"], "x")
-    got = {r["g"]: r["median"] for r in bucketed.collect()}
-    assert got == pytest.approx({r["g"]: r["median"] for r in buffered.collect()}, abs=1e-12)
+    got = {r["g"]: r["median"] for r in exact_medians(df, ["g"], "x", buckets=16).collect()}
+    assert got == {r["g"]: r["median"] for r in exact_medians(df, ["g"], "x").collect()}
     for g in {r[0] for r in rows}:
         vals = [x for k, x in rows if k == g and x is not None]
         if vals:
@@ -133,6 +131,7 @@ def test_plans_stay_in_the_jvm_and_push_filters(spark, small_root):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     fact_plan = _plan(ln.daily_price_fact(ln.kept_lines(read_quotes(spark, small_root))))
     assert "GreaterThan(price,0.0)" in fact_plan
+    assert "SinglePartition" not in fact_plan and "SortAggregate" not in _plan(ln.unique_lines(read_quotes(spark, small_root)))
     assert "CartesianProduct" not in fact_plan and "BroadcastNestedLoopJoin" not in fact_plan
 
 

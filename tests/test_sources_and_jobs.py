@@ -13,8 +13,9 @@ from pricelens.operators import lines as ln
 from pricelens.operators.dimensions import load_category_dimension, load_product_dimension
 from pricelens.plans.ingest import land_actions
 from pricelens.plans.jobs import increment_day, restate_after_late_lines
-from pricelens.plans.lake import Lake
+from pricelens.plans.lake import INDEX_SCHEMA, Lake
 from pricelens.sources.csv_drops import read_csv_drops
+from pricelens.sources.sinks import export_index_csv, read_partitioned, register_table
 from pricelens.streaming import run_quote_stream
 from pricelens.streaming.quote_stream import stored_fact, stored_index
 from tests import builders as b
@@ -162,6 +163,50 @@ def test_increment_equals_full_rebuild(spark, market, tmp_path):
     assert rejected == 1
 
 
+def test_increments_from_the_first_day_and_reruns(spark, market, tmp_path):
+    prods, cats = market
+    quotes = b.quotes(spark, {
+        "20250101": [(1, 10.0), (2, 20.0), (3, 5.0)], "20250102": [(1, 11.0), (3, 6.0)], "20250103": [(1, 12.0), (2, 18.0)],
+    })
+    raw = tmp_path / "raw"
+    quotes.write.parquet(str(raw / "price_quotes.parquet"))
+    prods.withColumnRenamed("base_price", "price").write.parquet(str(raw / "product_catalog.parquet"))
+    cats.write.parquet(str(raw / "category_tree.parquet"))
+    lake = Lake(str(tmp_path / "lake"))
+    want = _index_rows(ix.compute_price_index(ln.daily_price_fact(ln.kept_lines(quotes)), prods, cats))
+    for day in (1, 2, 3, 1, 2):
+        increment_day(spark, str(raw), dt.date(2025, 1, day), lake)
+        stored = _index_rows(read_partitioned(spark, lake.index, INDEX_SCHEMA, grain="day"))
+        assert stored == [r for r in want if r[0].day <= stored[-1][0].day] and stored[-1][0].day >= day
+    assert stored == want
+
+
+def test_unreadable_state_stops_the_increment(spark, market, tmp_path):
+    lake = Lake(str(tmp_path / "lake"))
+    os.makedirs(lake.basket)
+    with open(f"{lake.basket}/part-0.parquet", "w") as file:
+        file.write("not a table")
+    b.quotes(spark, {"20250101": [(1, 10.0)]}).write.parquet(str(tmp_path / "raw" / "price_quotes.parquet"))
+    with pytest.raises(Exception, match="(?i)parquet|footer|schema"):
+        increment_day(spark, str(tmp_path / "raw"), dt.date(2025, 1, 1), lake)
+    assert not os.path.exists(lake.fact)
+
+
+def test_export_keeps_names_as_they_are(spark, tmp_path):
+    names = ["a", " a", "a ", 'the "b", c']
+    rows = [(dt.date(2025, 1, 1), "category", n, "laspeyres", 100.0) for n in names]
+    export_index_csv(spark.createDataFrame(rows, INDEX_SCHEMA), str(tmp_path / "csv"))
+    back = spark.read.schema(INDEX_SCHEMA).option("header", True).option("escape", '"').csv(str(tmp_path / "csv"))
+    assert sorted(r["category_name"] for r in back.collect()) == sorted(names)
+
+
+def test_registered_table_follows_its_folder(spark, tmp_path):
+    for k in (1, 2):
+        spark.range(k).write.parquet(str(tmp_path / str(k)))
+        register_table(spark, "moved_tables", "numbers", str(tmp_path / str(k)))
+        assert spark.table("moved_tables.numbers").count() == k
+
+
 def test_stream_restart_matches_batch(spark, market, tmp_path):
     prods, cats = market
     def t(d):
