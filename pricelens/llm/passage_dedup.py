@@ -1,25 +1,29 @@
 """Removes passages that already stand in an earlier document, to the byte.
 
-Of the suffixes of all texts only a sample is sorted: each passage of ``length``
+Of the suffixes of all texts only a sample is sorted. Each passage of ``length``
 bytes is led by the smallest 20-byte string in it, which is the same wherever the
-passage stands. Spark's external sort brings equal leaders together with the
-stretch of text that they lead, and the order of the other suffixes is induced
-from them only where stretches with one leader differ.
+passage stands. Neighbouring passages with one leader form a stretch. Spark's
+external sort brings stretches with equal leaders together; only where they
+differ are their passages compared one by one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelens.llm.shingles import BASE, INVERSE, _powers, mix
 from pricelens.llm.tables import read_table, stored
 
 LEADER = 20
+#: Passages in a stretch at most, so that text of one repeated string falls into short pieces.
+STRETCH = 1000
+#: Stands for a null id, which comes after all others.
+NO_ID = (1 << 63) - 1
 
 
 class Substrings:
@@ -34,57 +38,79 @@ class Substrings:
         return mix((self.sums[end] - self.sums[first]) * self.inverse[first] + (end - first).astype(np.uint64))
 
 
-def stretches(text: Substrings, n: int, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First and last start of the passages that follow each other under one leader, and the leader's hash."""
-    starts = np.arange(n - LEADER + 1)
-    grams = text.hashes(starts, starts + LEADER)
-    leader = np.lib.stride_tricks.sliding_window_view(grams, length - LEADER + 1).argmin(axis=1) + starts[: n - length + 1]
-    cut = np.flatnonzero(np.diff(leader)) + 1
-    first = np.concatenate([[0], cut])
-    return first, np.concatenate([cut - 1, [n - length]]), grams[leader[first]]
+def sliding_min(x: np.ndarray, width: int) -> np.ndarray:
+    """Smallest of each ``width`` neighbours."""
+    size = 1
+    while 2 * size <= width:
+        x = np.minimum(x[:-size], x[size:])
+        size *= 2
+    rest = width - size
+    return np.minimum(x[:-rest], x[rest:]) if rest else x
 
 
-def _bytes(text: str | None) -> bytes:
-    return (text or "").encode("utf-8", "replace")
+def _stretches(length: int) -> Callable[[Column], Column]:
+    """Leader, hash, first start and number of passages of each stretch of a text."""
 
-
-def _leaders(docs: DataFrame, length: int) -> DataFrame:
-    @F.arrow_udf("array<struct<leader: long, stretch: long>>")
+    @F.arrow_udf("array<struct<leader: long, stretch: long, start: int, passages: int>>")
     def find(texts: pa.Array) -> pa.Array:
-        leaders, whole, ends = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)], [0]
+        parts, ends = [np.empty((4, 0), np.int64)], [0]
         for text in texts:
-            data = _bytes(text.as_py())
+            data = text.as_py()
             if len(data) >= length:
                 own = Substrings(data)
-                first, last, gram = stretches(own, len(data), length)
-                leaders.append(gram)
-                whole.append(own.hashes(first, last + length))
-            ends.append(ends[-1] + (len(leaders[-1]) if len(data) >= length else 0))
-        rows = pa.StructArray.from_arrays([pa.array(np.concatenate(x).view(np.int64)) for x in (leaders, whole)], ["leader", "stretch"])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows)
-
-    return docs.select("doc_id", F.posexplode(find("text")).alias("place", "at")).select("doc_id", "place", "at.*")
-
+                starts = np.arange(len(data) - LEADER + 1)
+                leaders = sliding_min(own.hashes(starts, starts + LEADER), length - LEADER + 1)
+                new = np.concatenate([[True], leaders[1:] != leaders[:-1]])
+                new[::STRETCH] = True
+                first = np.flatnonzero(new)
+                passages = np.diff(np.append(first, len(leaders)))
+                whole = own.hashes(first, first + passages - 1 + length)
+                parts.append(np.stack([leaders[first].view(np.int64), whole.view(np.int64), first, passages]))
+                ends.append(ends[-1] + len(first))
+            else:
+                ends.append(ends[-1])
+        leader, stretch, start, passages = np.concatenate(parts, axis=1)
+        columns = [pa.array(leader), pa.array(stretch), pa.array(start.astype(np.int32)), pa.array(passages.astype(np.int32))]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, ["leader", "stretch", "start", "passages"]))
+
+    return find
+
+
+def _pieces(length: int) -> Callable[[Column, Column], Column]:
+    """The bytes of the given stretches of a text."""
+
+    @F.arrow_udf("array<struct<leader: long, start: int, piece: binary>>")
+    def find(texts: pa.Array, stretches: pa.Array) -> pa.Array:
+        out = []
+        for text, own in zip(texts, stretches):
+            data = text.as_py()
+            out.append([{"leader": s["leader"], "start": s["start"], "piece": data[s["start"] : s["start"] + s["passages"] - 1 + length]} for s in own.as_py() or []])
+        return pa.array(out, pa.list_(pa.struct([("leader", pa.int64()), ("start", pa.int32()), ("piece", pa.binary())])))
+
+    return find
+
+
+def _cut(length: int) -> Callable[[Column, Column], Column]:
+    """A text without the given runs of passages, and what was removed."""
+    fields = pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
 
-def _passages(docs: DataFrame, length: int) -> DataFrame:
-    """Hashes of all passages in the stretches at ``open`` places."""
-
-    @F.arrow_udf("array<struct<leader: long, passage: long, start: int>>")
-    def find(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, places in batches:
+    @F.arrow_udf("n_bytes long, n_removed long, n_spans long, kept binary")
+    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, repeats in batches:
             out = []
-            for text, open_ in zip(texts, places):
-                data = _bytes(text.as_py())
-                own = Substrings(data)
-                first, last, gram = stretches(own, len(data), length)
-                rows = []
-                for i in open_.as_py():
-                    starts = np.arange(first[i], last[i] + 1)
-                    rows += zip([int(gram[i].view(np.int64))] * len(starts), own.hashes(starts, starts + length).view(np.int64).tolist(), starts.tolist())
-                out.append([{"leader": g, "passage": p, "start": s} for g, p, s in rows])
-            yield pa.array(out, pa.list_(pa.struct([("leader", pa.int64()), ("passage", pa.int64()), ("start", pa.int32())])))
+            for text, own in zip(texts, repeats):
+                data = text.as_py()
+                change = np.zeros(len(data) + 1, np.int64)
+                if own.is_valid:
+                    start, passages = (own.values.field(c).to_numpy() for c in ("start", "passages"))
+                    np.add.at(change, start, 1)
+                    np.add.at(change, start + passages - 1 + length, -1)
+                removed = np.cumsum(change[:-1]) > 0
+                spans = int(removed[:1].sum() + (removed[1:] & ~removed[:-1]).sum())
+                out.append({"n_bytes": len(data), "n_removed": int(removed.sum()), "n_spans": spans, "kept": np.frombuffer(data, np.uint8)[~removed].tobytes()})
+            yield pa.array(out, fields)
 
-    return docs.select("doc_id", F.explode(find("text", "open")).alias("at")).select("doc_id", "at.*")
+    return cut
 
 
 def drop_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -93,45 +119,32 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed
     bytes) and ``kept`` (the remaining bytes, which may split a character).
     Strings are looked up in the original texts, never across two documents. Null
-    is an empty text. Rows that share an id are one document to each other; a
-    null id comes after all others.
+    is an empty text. Rows that share an id are one document to each other, even
+    if their texts differ; a null id comes after all others.
     """
     if length <= LEADER:
         raise ValueError(f"length must exceed {LEADER}")
-    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc_id"), F.col("doc_id").isNull().alias("no_id"), "text")
-    same_leader, same_stretch = Window.partitionBy("leader"), Window.partitionBy("leader", "stretch")
-    led = _leaders(docs, length).withColumn("least", F.min("doc_id").over(same_stretch))
-    led = led.withColumn("differ", F.min("stretch").over(same_leader) != F.max("stretch").over(same_leader))
-    seen = F.col("doc_id") > F.col("least")
-    decided = led.where(seen | F.col("differ")).groupBy("doc_id").agg(
-        F.collect_set(F.when(seen, F.col("place"))).alias("seen"), F.collect_set(F.when(~seen, F.col("place"))).alias("open")
-    )
-    texts = stored(docs.join(decided, "doc_id", "left"), "texts-with-leaders")
-    passages = _passages(texts.where(F.size("open") > 0), length).withColumn("least", F.min("doc_id").over(Window.partitionBy("leader", "passage")))
-    starts = passages.where("doc_id > least").groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("data"))
+    docs = docs.select("doc_id", F.hash("data").alias("version"), "data")
+    row = ["doc_id", "version"]
 
-    @F.arrow_udf("n_bytes long, n_removed long, n_spans long, kept binary")
-    def cut(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for rows in batches:
-            out = []
-            for text, seen, single in zip(*rows):
-                data = _bytes(text.as_py())
-                change = np.zeros(len(data) + 1, np.int64)
-                if seen.as_py():
-                    first, last, _ = stretches(Substrings(data), len(data), length)
-                    own = np.array(seen.as_py())
-                    np.add.at(change, first[own], 1)
-                    np.add.at(change, last[own] + length, -1)
-                if single.as_py():
-                    own = np.array(single.as_py())
-                    np.add.at(change, own, 1)
-                    np.add.at(change, own + length, -1)
-                removed = np.cumsum(change[:-1]) > 0
-                spans = int(removed[:1].sum() + (removed[1:] & ~removed[:-1]).sum())
-                out.append({"n_bytes": len(data), "n_removed": int(removed.sum()), "n_spans": spans, "kept": np.frombuffer(data, np.uint8)[~removed].tobytes()})
-            yield pa.array(out, pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
-
-    result = texts.join(starts, "doc_id", "left").select(F.when(~F.col("no_id"), F.col("doc_id")).alias("doc_id"), cut("text", "seen", "starts").alias("cut"))
+    # Both windows share one exchange, as rows with equal leaders already lie together.
+    led = docs.select(*row, F.explode(_stretches(length)("data")).alias("at")).select(*row, "at.*")
+    same_leader = Window.partitionBy("leader")
+    led = led.withColumn("differ", F.min("stretch").over(same_leader) != F.max("stretch").over(same_leader))
+    led = led.withColumn("seen", F.col("doc_id") > F.min("doc_id").over(Window.partitionBy("leader", "stretch")))
+    shared = stored(led.where("seen or differ").select(*row, "start", "passages", F.when(~F.col("seen"), F.col("leader")).alias("leader")), "shared-stretches")
+
+    # The texts are joined twice in one plan with the same columns, so they are shuffled once.
+    unclear = shared.where("leader is not null").groupBy(*row).agg(F.collect_list(F.struct("leader", "start", "passages")).alias("unclear"))
+    pieces = docs.join(unclear, row, "left").select(*row, F.explode(_pieces(length)("data", "unclear")).alias("at")).select(*row, "at.*")
+    passages = pieces.repartition("leader").select(*row, "leader", "start", "piece", F.explode(F.sequence(F.lit(0), F.octet_length("piece") - length)).alias("i"))
+    passages = passages.select(*row, "leader", (F.col("start") + F.col("i")).alias("start"), F.xxhash64(F.substring("piece", F.col("i") + 1, F.lit(length))).alias("passage"))
+    again = passages.withColumn("least", F.min("doc_id").over(Window.partitionBy("leader", "passage"))).where("doc_id > least")
+
+    repeats = shared.where("leader is null").select(*row, "start", "passages").union(again.select(*row, "start", F.lit(1)))
+    repeats = repeats.groupBy(*row).agg(F.collect_list(F.struct("start", "passages")).alias("repeats"))
+    result = docs.join(repeats, row, "left").select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), _cut(length)("data", "repeats").alias("cut"))
     return result.select("doc_id", "cut.*")
 
 

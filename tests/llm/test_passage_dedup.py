@@ -41,3 +41,9 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
     got = drop_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted((r["doc_id"] or 0, r["n_removed"]) for r in got) == [(0, len(text)), (1, 0), (1, 0)]
     assert drop_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_one_id_with_two_texts_and_long_runs_of_one_string(spark):
+    rows = [(1, "x" * 5000, None, None, 1), (2, "short", None, None, 1), (2, "y" * 30 + "x" * 2600, None, None, 1), (3, "xy" * 2100, None, None, 1)]
+    got = {(r["n_bytes"], r["n_removed"], r["n_spans"]) for r in drop_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {(5000, 0, 0), (5, 0, 0), (2630, 2600, 1), (4200, 0, 0)}
