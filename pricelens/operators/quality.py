@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions import top_category_id
+from pricelens.operators.materialize import reusable
 from pricelens.operators.quantiles import exact_medians
 
 
@@ -105,7 +106,7 @@ def abnormal_flags(fact: DataFrame) -> DataFrame:
 
 def quarantine_abnormal(fact: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the fact into ``(flagged, kept)``: rows flagged as a jump or outlier, and the rest."""
-    flags = abnormal_flags(fact)
+    flags = reusable(abnormal_flags(fact))
     bad = F.col("is_jump") | F.col("is_outlier")
     flagged = flags.where(bad).select("dt", "product_id", "price", "is_jump", "is_outlier")
     kept = fact.join(flags.where(~bad).select("dt", "product_id"), ["dt", "product_id"], "left_semi")

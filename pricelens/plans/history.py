@@ -142,12 +142,12 @@ def first_published_index(
 
 def index_revisions(spark: SparkSession, root: str) -> DataFrame:
     """Each final index value beside its first-published value, and whether it was revised."""
-    from pricelens.plans.indices import compute_price_index
+    from pricelens.plans.indices import price_index
 
     quotes = read_quotes(spark, root)
     products = inputs.products(spark, root)
     categories = inputs.categories(spark, root)
-    final = compute_price_index(spark, root).where(F.col("index_type") == LASPEYRES)
+    final = price_index(spark, root).where(F.col("index_type") == LASPEYRES)
     first = first_published_index(quotes, products, categories)
     keys = [k for k in INDEX_KEY if k != "index_type"]
     same = round_half_even("first_value", 4).eqNullSafe(round_half_even("final_value", 4))

@@ -7,12 +7,15 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.labels import ALL_CATEGORIES, CATEGORY_LEVEL, FISHER, LASPEYRES, OVERALL_LEVEL
+from pricelens.labels import ALL_CATEGORIES, CATEGORY_LEVEL, FISHER, INDEX_COLUMNS, LASPEYRES, OVERALL_LEVEL
 from pricelens.operators import basket as bk
 from pricelens.operators import index as ix
 from pricelens.operators.dimensions import sku_top_names, top_level_names, weight_terms
+from pricelens.operators.materialize import reusable
 from pricelens.plans import inputs
+from pricelens.plans.lake import INDEX_SCHEMA, INDEX_SORT, job_lake
 from pricelens.sources import read_products
+from pricelens.sources.sinks import overwrite_table, read_partitioned, report_count, write_partitioned
 from pricelens.plans.sql_common import (
     FACT_CTE,
     FACT_Q_CTE,
@@ -27,12 +30,21 @@ from pricelens.plans.sql_common import (
 CHOSEN_BASE_DAY = _dt.date(2025, 1, 1)
 
 
-def compute_price_index(spark: SparkSession, root: str) -> DataFrame:
+def price_index(spark: SparkSession, root: str) -> DataFrame:
     """Daily fixed-base Laspeyres index, overall and per top-level category name."""
     fact = inputs.fact(spark, root)
     return ix.compute_price_index(fact, inputs.products(spark, root), inputs.categories(spark, root))
 
 
+def compute_price_index(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the stored index table (split by month, sorted by key), report its size and return it as stored."""
+    lake = job_lake(spark, "compute_price_index", root)
+    write_partitioned(price_index(spark, root), lake.index, INDEX_SORT)
+    stored = read_partitioned(spark, lake.index, INDEX_SCHEMA).select(*INDEX_COLUMNS)
+    report_count(stored, "price_index_daily")
+    return stored
+
+
 COMPUTE_PRICE_INDEX_SQL = (
     with_ctes(LINES_CTE, KEPT_CTE, FACT_CTE, TERMS_CTE)
     + """, base AS (SELECT product_id, price AS p0 FROM fact WHERE dt = (SELECT min(dt) FROM fact))"""
@@ -43,7 +55,7 @@ COMPUTE_PRICE_INDEX_SQL = (
 def laspeyres_overall(spark: SparkSession, root: str) -> DataFrame:
     """The flagship whole-market Laspeyres series, one row per day."""
     return (
-        compute_price_index(spark, root)
+        price_index(spark, root)
         .where(F.col("category_name") == ALL_CATEGORIES)
         .where(F.col("index_level") == OVERALL_LEVEL)
         .select("dt", "index_value")
@@ -58,7 +70,7 @@ LASPEYRES_OVERALL_SQL = (
 def laspeyres_by_top_category(spark: SparkSession, root: str) -> DataFrame:
     """Daily Laspeyres index per top-level category name."""
     return (
-        compute_price_index(spark, root)
+        price_index(spark, root)
         .where(F.col("index_level") == CATEGORY_LEVEL)
         .select("dt", "category_name", "index_value")
     )
@@ -101,9 +113,14 @@ FROM m JOIN tops USING (top_id) GROUP BY m.dt, tops.category_name
 
 
 def base_basket(spark: SparkSession, root: str) -> DataFrame:
-    """The fixed base basket: SKUs priced on the base day, base price, weight, top category."""
-    fact = inputs.fact(spark, root)
-    return bk.base_basket(fact, inputs.products(spark, root), inputs.categories(spark, root))
+    """The fixed base basket: SKUs priced on the base day, base price, weight, top category.
+
+    It is stored for later daily runs and returned as stored.
+    """
+    basket = bk.base_basket(inputs.fact(spark, root), inputs.products(spark, root), inputs.categories(spark, root))
+    lake = job_lake(spark, "base_basket", root)
+    overwrite_table(basket, lake.basket)
+    return spark.read.parquet(lake.basket)
 
 
 BASE_BASKET_SQL = (
@@ -336,19 +353,24 @@ def index_contributions(spark: SparkSession, root: str) -> DataFrame:
 
     ``weight_share`` is the category's share of the day's counted weight and
     ``contribution = 100 * sum(w * pt / p0 over the category) / sum(w over all)``,
-    so the contributions of all categories (plus SKUs whose top-level node has
-    no name) add up to the overall index. One join and one aggregation, as
-    for the index itself.
+    so a day's contributions add up to the overall index. SKUs whose top-level
+    node has no name share a row without ``category_name``; a node with several
+    names is divided evenly among them.
     """
     fact = inputs.fact(spark, root)
-    products = inputs.products(spark, root)
     categories = inputs.categories(spark, root)
-    weights = ix.series_weights(weight_terms(products, categories), top_level_names(categories))
-    sums = ix.laspeyres_sums(fact, bk.base_prices(fact), weights, ["index_level", "category_name"])
-    overall = sums.where(F.col("index_level") == OVERALL_LEVEL).select("dt", F.col("den").alias("total_weight"))
+    names = top_level_names(categories).groupBy("top_category_id").agg(F.collect_list(F.struct("category_name")).alias("names"))
+    weights = (
+        weight_terms(inputs.products(spark, root), categories)
+        .join(names, "top_category_id", "left")
+        .select("product_id", (F.col("w") / F.greatest(F.size("names"), F.lit(1))).alias("w"), F.explode_outer("names").alias("name"))
+        .groupBy("product_id", F.col("name.category_name").alias("category_name"))
+        .agg(F.sum("w").alias("w"))
+    )
+    sums = reusable(ix.laspeyres_sums(fact, bk.base_prices(fact), weights, ["category_name"]))
+    overall = sums.groupBy("dt").agg(F.sum("den").alias("total_weight"))
     return (
-        sums.where(F.col("index_level") == CATEGORY_LEVEL)
-        .join(overall, "dt")
+        sums.join(overall, "dt")
         .select(
             "dt",
             "category_name",
@@ -365,10 +387,11 @@ m AS (
   SELECT f.dt, f.product_id, f.price AS pt, b.p0, t.w, t.top_id
   FROM fact f JOIN base b USING (product_id) JOIN terms t USING (product_id) WHERE b.p0 > 0
 ),
-tot AS (SELECT dt, sum(w) AS tw FROM m GROUP BY dt)
-SELECT m.dt, tops.category_name, sum(w) / nullif(tot.tw, 0) AS weight_share,
-       100 * sum(w * pt / p0) / nullif(tot.tw, 0) AS contribution
-FROM m JOIN tops USING (top_id) JOIN tot USING (dt) GROUP BY m.dt, tops.category_name, tot.tw
+tot AS (SELECT dt, sum(w) AS tw FROM m GROUP BY dt),
+named AS (SELECT *, count(*) OVER (PARTITION BY top_id) AS n FROM tops)
+SELECT m.dt, named.category_name, sum(w / coalesce(n, 1)) / nullif(tot.tw, 0) AS weight_share,
+       100 * sum(w / coalesce(n, 1) * pt / p0) / nullif(tot.tw, 0) AS contribution
+FROM m LEFT JOIN named USING (top_id) JOIN tot USING (dt) GROUP BY m.dt, named.category_name, tot.tw
 """
 )
 

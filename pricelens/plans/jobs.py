@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +27,7 @@ from pricelens.sources.sinks import (
     export_index_csv as write_index_csv,
 )
 from pricelens.sources.sinks import (
+    has_table,
     overwrite_table,
     read_partitioned,
     register_table,
@@ -114,10 +114,10 @@ FULL_REFRESH_SQL = COMPUTE_PRICE_INDEX_SQL
 
 def export_index_csv(spark: SparkSession, root: str) -> DataFrame:
     """Export the index as one sorted CSV (UTF-8 with BOM) under ``result/``; return it as read back."""
-    from pricelens.plans.indices import compute_price_index
+    from pricelens.plans.indices import price_index
 
     lake = job_lake(spark, "export_index_csv", root)
-    write_index_csv(compute_price_index(spark, root), lake.result)
+    write_index_csv(price_index(spark, root), lake.result)
     return (
         spark.read.schema(INDEX_SCHEMA)
         .option("header", True)
@@ -147,16 +147,6 @@ def build_state(spark: SparkSession, lines: DataFrame, lake: Lake) -> None:
     overwrite_table(bk.sku_last_prices(stored, day), lake.last_prices)
 
 
-def _has_table(spark: SparkSession, path: str) -> bool:
-    """Whether a table is stored under ``path``; a storage error is not an answer and rises."""
-    try:
-        return not spark.read.parquet(path).isEmpty()
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return False
-
-
 def increment_day(spark: SparkSession, raw_root: str, day: _dt.date, lake: Lake) -> DataFrame:
     """T+1 run for ``day``: validate, quarantine, merge and index that day only.
 
@@ -171,10 +161,10 @@ def increment_day(spark: SparkSession, raw_root: str, day: _dt.date, lake: Lake)
     # filter on the key spares the day's merge from touching other days.
     day_quotes = quotes.where(F.col("source_file").contains(f"dt={day:%Y%m%d}/"))
     last_day, rebuild = day, False
-    if _has_table(spark, lake.basket):
+    if has_table(spark, lake.basket):
         rebuild = spark.read.parquet(lake.basket).agg(F.min("base_date")).first()[0] >= day
         last_day = max(day, read_partitioned(spark, lake.fact, FACT_SCHEMA, grain="day").agg(F.max("dt")).first()[0])
-    if rebuild or not _has_table(spark, lake.basket):
+    if rebuild or not has_table(spark, lake.basket):
         build_state(spark, ln.kept_lines(quotes).where(F.col("dt") <= F.lit(last_day)), lake)
     state_base = spark.read.parquet(lake.basket)
     base_date = state_base.agg(F.min("base_date")).scalar()

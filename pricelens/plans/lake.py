@@ -59,6 +59,18 @@ class Lake:
     def result(self) -> str:
         return self.path("result")
 
+    @property
+    def raw(self) -> str:
+        return self.path("raw")
+
+    @property
+    def file_counts(self) -> str:
+        return self.path("file_counts")
+
+    @property
+    def skipped_files(self) -> str:
+        return self.path("skipped_files")
+
     @property
     def manifest(self) -> str:
         return self.path("landed_manifest")
@@ -66,6 +78,7 @@ class Lake:
 
 FACT_SCHEMA = "dt DATE, product_id BIGINT, category_id BIGINT, name STRING, price DOUBLE"
 INDEX_SCHEMA = "dt DATE, index_level STRING, category_name STRING, index_type STRING, index_value DOUBLE"
+MANIFEST_SCHEMA = "file_key STRING, size_bytes BIGINT, landed_ts TIMESTAMP"
 FACT_SORT = ["dt", "category_id", "product_id"]
 INDEX_SORT = ["dt", "index_level", "category_name", "index_type"]
 

@@ -16,7 +16,7 @@ from pricelens.operators.materialize import reusable
 from pricelens.operators.report import overall_series
 from pricelens.plans import inputs
 from pricelens.plans.indices import COMPUTE_PRICE_INDEX_SQL
-from pricelens.plans.lake import INDEX_SCHEMA, INDEX_SORT, job_lake
+from pricelens.plans.lake import INDEX_SCHEMA, INDEX_SORT, Lake, job_lake
 from pricelens.plans.sql_common import FACT_CTE, KEPT_CTE, LINES_CTE, TERMS_CTE, laspeyres_select, with_ctes
 from pricelens.sources import read_quotes
 from pricelens.sources.sinks import export_index_csv, overwrite_table, read_partitioned, write_partitioned
@@ -98,10 +98,15 @@ def mad_outliers_approx(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_abnormal(spark: SparkSession, root: str) -> DataFrame:
-    """Fact rows flagged as a jump or an outlier, written to the review table."""
-    flagged, _ = qa.quarantine_abnormal(inputs.fact(spark, root))
+    """Fact rows flagged as a jump or an outlier, written to the review table.
+
+    The index is computed from the other rows and stored as well.
+    """
+    flagged, kept = qa.quarantine_abnormal(inputs.fact(spark, root))
     lake = job_lake(spark, "quarantine_abnormal", root)
     overwrite_table(flagged, lake.review)
+    index = ix.compute_price_index(kept, inputs.products(spark, root), inputs.categories(spark, root))
+    write_partitioned(index, lake.index, INDEX_SORT)
     return spark.read.parquet(lake.review)
 
 
@@ -193,9 +198,9 @@ CLEANED_PRICE_INDEX_SQL = (
 
 def index_daily_change(spark: SparkSession, root: str) -> DataFrame:
     """Every index row with its series' previous value and the relative change."""
-    from pricelens.plans.indices import compute_price_index
+    from pricelens.plans.indices import price_index
 
-    return qa.series_change(compute_price_index(spark, root))
+    return qa.series_change(price_index(spark, root))
 
 
 INDEX_DAILY_CHANGE_SQL = f"""
@@ -205,11 +210,22 @@ SELECT *, index_value / prev_value - 1 AS change FROM (
 )"""
 
 
+def publish(index: DataFrame, lake: Lake) -> DataFrame:
+    """Store the index of the days that pass the movement gate and return the gate.
+
+    An alert is raised for each blocked day before anything is written.
+    """
+    passing, gate = gated_index(reusable(index))
+    alert_blocked(gate)
+    write_partitioned(passing, lake.index, INDEX_SORT)
+    return gate
+
+
 def publish_gate(spark: SparkSession, root: str) -> DataFrame:
-    """Per day, whether the overall index may be published; blocked days are logged as alerts."""
-    from pricelens.plans.indices import compute_price_index
+    """Per day, whether the overall index may be published; blocked days raise alerts and are not stored."""
+    from pricelens.plans.indices import price_index
 
-    return qa.publish_gate(overall_series(compute_price_index(spark, root)))
+    return publish(price_index(spark, root), job_lake(spark, "publish_gate", root))
 
 
 PUBLISH_GATE_SQL = f"""
@@ -244,13 +260,10 @@ def publish_gated_index(spark: SparkSession, root: str) -> DataFrame:
     The gate is evaluated and alerts raised before anything is written; the
     unblocked rows are then stored and exported, and returned as stored.
     """
-    from pricelens.plans.indices import compute_price_index
+    from pricelens.plans.indices import price_index
 
     lake = job_lake(spark, "publish_gated_index", root)
-    index = reusable(compute_price_index(spark, root))
-    passing, gate = gated_index(index)
-    alert_blocked(gate)
-    write_partitioned(passing, lake.index, INDEX_SORT)
+    publish(price_index(spark, root), lake)
     published = read_partitioned(spark, lake.index, INDEX_SCHEMA).select(*INDEX_COLUMNS)
     export_index_csv(published, lake.result)
     return published
@@ -265,7 +278,7 @@ SELECT i.* FROM i JOIN g USING (dt) WHERE NOT g.blocked
 
 def daily_quality_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per day: files, input lines, valid lines, abnormal and filled prices, index change."""
-    from pricelens.plans.indices import compute_price_index
+    from pricelens.plans.indices import price_index
 
     checked = ln.validate_quotes(read_quotes(spark, root)).where(
         F.col("reject_reason").isNull() | (F.col("reject_reason") != "bad_file")
@@ -279,7 +292,7 @@ def daily_quality_metrics(spark: SparkSession, root: str) -> DataFrame:
     flagged, _ = qa.quarantine_abnormal(fact)
     abnormal = flagged.groupBy("dt").agg(F.count(F.lit(1)).alias("abnormal_rows"))
     filled = qa.fill_short_gaps(fact).where("is_filled").groupBy("dt").agg(F.count(F.lit(1)).alias("filled_rows"))
-    change = qa.publish_gate(overall_series(compute_price_index(spark, root))).select(
+    change = qa.publish_gate(overall_series(price_index(spark, root))).select(
         "dt", F.col("change").alias("index_change")
     )
     return (

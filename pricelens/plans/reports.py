@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pricelens.operators import basket as bk
 from pricelens.operators import report as rp
 from pricelens.plans import inputs
-from pricelens.plans.indices import COMPUTE_PRICE_INDEX_SQL, compute_price_index
+from pricelens.plans.indices import COMPUTE_PRICE_INDEX_SQL, price_index
+from pricelens.plans.lake import job_lake
 from pricelens.plans.sql_common import FACT_CTE, KEPT_CTE, LINES_CTE, with_ctes
+from pricelens.sources.sinks import overwrite_table
 
 # Years compared by basket_changes: the first basket and the next yearly rebase.
 OLD_BASKET_YEAR = 2024
@@ -19,7 +21,7 @@ _FACT = with_ctes(LINES_CTE, KEPT_CTE, FACT_CTE)
 
 def index_head_tail(spark: SparkSession, root: str) -> DataFrame:
     """First and last five days of the overall index, rounded to 2 places."""
-    return rp.head_tail(compute_price_index(spark, root))
+    return rp.head_tail(price_index(spark, root))
 
 
 INDEX_HEAD_TAIL_SQL = f"""
@@ -32,7 +34,7 @@ SELECT 'tail', dt, round_even(index_value * 100, 0) / 100 FROM (SELECT * FROM o
 
 def latest_category_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Top-level categories ranked by their index on the latest day."""
-    return rp.latest_category_ranking(compute_price_index(spark, root))
+    return rp.latest_category_ranking(price_index(spark, root))
 
 
 LATEST_CATEGORY_RANKING_SQL = f"""
@@ -46,7 +48,7 @@ ORDER BY index_value DESC
 
 def overall_trend(spark: SparkSession, root: str) -> DataFrame:
     """The overall index as one date-ordered series."""
-    return rp.overall_series(compute_price_index(spark, root)).orderBy("dt")
+    return rp.overall_series(price_index(spark, root)).orderBy("dt")
 
 
 OVERALL_TREND_SQL = (
@@ -56,7 +58,7 @@ OVERALL_TREND_SQL = (
 
 def category_trend(spark: SparkSession, root: str) -> DataFrame:
     """One date-ordered series per top-level category."""
-    return rp.category_series(compute_price_index(spark, root)).orderBy("category_name", "dt")
+    return rp.category_series(price_index(spark, root)).orderBy("category_name", "dt")
 
 
 CATEGORY_TREND_SQL = (
@@ -98,10 +100,11 @@ FROM o FULL OUTER JOIN n USING (product_id)
 
 
 def sku_last_prices(spark: SparkSession, root: str) -> DataFrame:
-    """Per SKU: first and last day, last price and basket membership."""
-    return bk.sku_last_prices(inputs.fact(spark, root)).select(
-        "product_id", "first_dt", "last_dt", "last_price", "in_basket"
-    )
+    """Per SKU: first and last day, last price and basket membership; stored for the next daily run."""
+    lake = job_lake(spark, "sku_last_prices", root)
+    prices = bk.sku_last_prices(inputs.fact(spark, root))
+    overwrite_table(prices.select("product_id", "first_dt", "last_dt", "last_price", "in_basket"), lake.last_prices)
+    return spark.read.parquet(lake.last_prices)
 
 
 SKU_LAST_PRICES_SQL = (

@@ -14,6 +14,7 @@ import logging
 import re
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,6 +87,16 @@ def overwrite_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def has_table(spark: SparkSession, path: str) -> bool:
+    """Whether a table is stored under ``path``; a storage error is not an answer and rises."""
+    try:
+        return not spark.read.parquet(path).isEmpty()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
 def _plain_path(path: str) -> str:
     """``path`` without the spellings in which a local folder can be given."""
     return re.sub(r"^file:/+", "/", path).rstrip("/")

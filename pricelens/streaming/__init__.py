@@ -5,7 +5,6 @@ from pricelens.streaming.quote_stream import (
     FactAndIndexUpdater,
     quote_stream,
     run_quote_stream,
-    stream_checkpoint_root,
 )
 
 __all__ = [
@@ -13,5 +12,4 @@ __all__ = [
     "FactAndIndexUpdater",
     "quote_stream",
     "run_quote_stream",
-    "stream_checkpoint_root",
 ]

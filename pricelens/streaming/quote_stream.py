@@ -31,7 +31,7 @@ from pricelens.operators import basket as bk
 from pricelens.operators import index as ix
 from pricelens.operators import lines as ln
 from pricelens.plans.lake import FACT_SCHEMA, FACT_SORT, INDEX_SCHEMA, INDEX_SORT, Lake
-from pricelens.sources.sinks import overwrite_table, read_partitioned, write_partitioned
+from pricelens.sources.sinks import has_table, overwrite_table, read_partitioned, write_partitioned
 from pricelens.sources.tables import QUOTE_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -43,18 +43,6 @@ LINE_STORE_SCHEMA = (
 )
 
 
-def stream_checkpoint_root(spark: SparkSession, fallback: str) -> str:
-    """Folder for stream checkpoints: the session's checkpoint directory, else ``fallback``."""
-    for value in (
-        spark.sparkContext.getCheckpointDir(),
-        spark.conf.get("spark.checkpoint.dir", None),
-        spark.conf.get("spark.sql.streaming.checkpointLocation", None),
-    ):
-        if value:
-            return value.rstrip("/")
-    return fallback.rstrip("/")
-
-
 def quote_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of raw quote lines from Parquet files landing in ``source_dir``, oldest first."""
     reader = spark.readStream.schema(QUOTE_SCHEMA).option("latestFirst", False)
@@ -100,10 +88,8 @@ class FactAndIndexUpdater:
     def _update_index(self, spark: SparkSession, touched: list) -> None:
         fact = read_partitioned(spark, self.lake.fact, FACT_SCHEMA, grain="day")
         base_date = None
-        try:
+        if has_table(spark, self.lake.basket):
             base_date = spark.read.parquet(self.lake.basket).agg(F.min("base_date")).first()[0]
-        except Exception:
-            base_date = None
         if base_date is None or touched[0] <= base_date:
             log.info("base day touched; rebuilding basket and every index day")
             day = bk.base_day(fact)
@@ -130,7 +116,8 @@ def run_quote_stream(
     """Process every file now in ``source_dir`` in micro-batches, then stop.
 
     Uses an ``availableNow`` trigger, so a scheduler can run it repeatedly;
-    each run resumes from ``checkpoint``.
+    each run resumes from ``checkpoint``. Keep that folder beside the lake: a run that
+    started without it would number its batches anew and replace stored ones.
     """
     updater = FactAndIndexUpdater(lake, products, categories)
     query = (

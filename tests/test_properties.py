@@ -140,11 +140,10 @@ def test_contributions_add_up_to_the_overall_index(spark, small_root):
 
     contrib = indices.index_contributions(spark, small_root).groupBy("dt").agg(F.sum("contribution").alias("c"))
     overall = indices.compute_price_index(spark, small_root).where(F.col("category_name") == ALL_CATEGORIES)
-    # SKUs whose top-level node has no name count only overall, so the sum is at most the overall value.
-    joined = overall.join(contrib, "dt")
-    assert joined.where(F.col("c") > F.col("index_value") * (1 + 1e-9)).count() == 0
+    joined = overall.join(contrib, "dt").collect()
+    assert joined and all(r["c"] == pytest.approx(r["index_value"], rel=1e-9) for r in joined)
     shares = indices.index_contributions(spark, small_root).groupBy("dt").agg(F.sum("weight_share").alias("s"))
-    assert shares.where(F.col("s") > 1 + 1e-9).count() == 0
+    assert shares.where(F.abs(F.col("s") - 1) > 1e-9).count() == 0
 
 
 def test_results_hold_without_broadcast_joins(spark, small_root):
@@ -155,7 +154,7 @@ def test_results_hold_without_broadcast_joins(spark, small_root):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        df = indices.compute_price_index(spark, small_root)
+        df = indices.price_index(spark, small_root)
         plan = _plan(df)
         without = df.collect()
     finally:

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from pricelens.operators import index as ix
 from pricelens.operators import lines as ln
 from pricelens.operators.dimensions import load_category_dimension, load_product_dimension
-from pricelens.plans.ingest import land_actions
+from pricelens.plans import indices, reports
+from pricelens.plans.ingest import land_actions, land_files, store_validated
 from pricelens.plans.jobs import increment_day, restate_after_late_lines
-from pricelens.plans.lake import INDEX_SCHEMA, Lake
+from pricelens.plans.lake import INDEX_SCHEMA, MANIFEST_SCHEMA, Lake, job_lake
+from pricelens.plans.quality import publish
 from pricelens.sources.csv_drops import read_csv_drops
 from pricelens.sources.sinks import export_index_csv, read_partitioned, register_table
 from pricelens.streaming import run_quote_stream
@@ -230,3 +232,57 @@ def test_stream_restart_matches_batch(spark, market, tmp_path):
     want_fact = ln.daily_price_fact(ln.kept_lines(everything))
     assert sorted(tuple(r) for r in stored_fact(spark, lake).collect()) == sorted(tuple(r) for r in want_fact.collect())
     assert _index_rows(stored_index(spark, lake)) == _index_rows(ix.compute_price_index(want_fact, prods, cats))
+
+
+DAY_FILE = "feed000/raw/daily_price/dt={0}/daily_prices_{0}.csv"
+
+
+def _lines(spark, rows):
+    """Rows of (day, line, product_id, price, volume) as quote lines of one file a day."""
+    arrival = dt.datetime(2025, 2, 1, tzinfo=UTC)
+    full = [(pid, None, None, price, None, "x", "s", volume, DAY_FILE.format(day), line, arrival) for day, line, pid, price, volume in rows]
+    return spark.createDataFrame(full, b._schema(b.QUOTE_COLUMNS))
+
+
+def test_validation_stores_rejects_counts_and_the_merge(spark, tmp_path):
+    lake = Lake(str(tmp_path))
+    quotes = _lines(spark, [("20250101", 1, 1, 2.0, 1), ("20250101", 2, 1, 8.0, 1), ("20250101", 3, None, 1.0, 1), ("20250102", 1, 1, 5.0, -1), ("20250102", 2, 1, 6.0, None)])
+    assert store_validated(spark, quotes, lake).count() == 5
+    rejects = {(r["dt"].day, r["line_no"], r["reject_reason"]) for r in spark.read.parquet(lake.quarantine).collect()}
+    assert rejects == {(1, 3, "null_product_id"), (2, 1, "negative_volume")}
+    assert sorted(tuple(r)[1:] for r in spark.read.parquet(lake.file_counts).collect()) == [(2, 1), (3, 1)]
+    assert {(r["dt"].day, r["price"]) for r in spark.read.parquet(lake.fact).collect()} == {(1, 4.0), (2, 6.0)}
+
+
+def test_blocked_days_are_never_stored(spark, tmp_path):
+    values = {1: 100.0, 2: 150.0, 3: 226.0, 4: 100.0, 5: 101.0}
+    index = spark.createDataFrame([(dt.date(2025, 1, d), "总指数", "__ALL__", "laspeyres", v) for d, v in values.items()], INDEX_SCHEMA)
+    gate = publish(index, Lake(str(tmp_path)))
+    assert {r["dt"].day for r in gate.where("blocked").collect()} == {3, 4}
+    assert {r["dt"].day for r in spark.read.parquet(Lake(str(tmp_path)).index).collect()} == {1, 2, 5}
+
+
+def test_landing_keeps_all_lines_of_a_day_and_skips_landed_files(spark, tmp_path):
+    lake = Lake(str(tmp_path))
+    quotes = _lines(spark, [("20250101", 1, 1, 2.0, 1), ("20250102", 1, None, None, -1), ("20250102", 2, 1, 3.0, 1)])
+    arrival = dt.datetime(2025, 1, 3, tzinfo=UTC)
+    spark.createDataFrame([(DAY_FILE.format("20250101"), 10, arrival)], MANIFEST_SCHEMA).write.parquet(lake.manifest)
+    drops = spark.createDataFrame([(DAY_FILE.format(d), 10, arrival) for d in ("20250101", "20250102")], "file_key string, size_bytes bigint, modified_ts timestamp")
+    assert sorted(r["action"] for r in land_files(spark, drops, quotes, lake).collect()) == ["landed", "skipped"]
+    assert {(r["dt"].day, r["line_no"]) for r in spark.read.parquet(lake.raw).collect()} == {(2, 1), (2, 2)}
+    assert {r["action"] for r in land_files(spark, drops, quotes, lake).collect()} == {"skipped"}
+    assert spark.read.parquet(lake.raw).count() == 2
+
+
+def test_states_are_stored(spark, small_root):
+    for job, query, table in [("compute_price_index", indices.compute_price_index, "index"), ("base_basket", indices.base_basket, "basket"), ("sku_last_prices", reports.sku_last_prices, "last_prices")]:
+        returned = query(spark, small_root)
+        stored = spark.read.parquet(getattr(job_lake(spark, job, small_root), table)).select(returned.columns)
+        assert returned.count() > 0 and returned.exceptAll(stored).isEmpty() and stored.exceptAll(returned).isEmpty()
+
+
+def test_csv_with_columns_in_another_order_is_refused(spark, tmp_path):
+    names = ["category_id", "product_id", *list(b.QUOTE_COLUMNS)[2:8]]
+    _write_gbk(str(tmp_path / "daily_prices_20250101.csv"), ",".join(names) + "\n1010000,1,x,2.0,,x,s,1\n")
+    with pytest.raises(Exception, match="header"):
+        read_csv_drops(spark, str(tmp_path)).collect()
