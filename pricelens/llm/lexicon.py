@@ -14,16 +14,18 @@ class LexiconAutomaton(dict):
     """Maps a token to the term it stands for and the number of edits, or to None.
 
     A token stands for a term if it begins with it, or if as a whole it is one
-    edit away. The automaton is the intersection of the lexicon's trie with the
+    edit away; with ``swaps``, two neighbouring letters in the wrong order are
+    one edit too. The automaton is the intersection of the lexicon's trie with the
     Levenshtein automata of all terms: a state is the set of trie nodes that the
     letters read so far can reach, with the fewest edits for each. States and
     moves are built when first needed; most tokens reach the empty state after a
     few letters. Results are kept, up to ``KNOWN_TOKENS``.
     """
 
-    def __init__(self, terms: Iterable[str], innocent: Collection[str] = ()) -> None:
+    def __init__(self, terms: Iterable[str], innocent: Collection[str] = (), swaps: bool = False) -> None:
         super().__init__()
         self.innocent = set(innocent)
+        self.swapped: dict[str, set[str]] = {}
         self.children: list[dict[str, int]] = [{}]
         self.term: list[str | None] = [None]
         for term in sorted(terms):
@@ -35,6 +37,8 @@ class LexiconAutomaton(dict):
                     self.term.append(None)
                 node = self.children[node][c]
             self.term[node] = term
+            for i in range(len(term) - 1 if swaps and len(term) >= FUZZY_LENGTH else 0):
+                self.swapped.setdefault(term[:i] + term[i + 1] + term[i] + term[i + 2 :], set()).add(term)
         self.states: dict[frozenset[tuple[int, int]], int] = {}
         self.nodes: list[frozenset[tuple[int, int]]] = []
         self.moves: list[dict[str, int]] = []
@@ -80,9 +84,10 @@ class LexiconAutomaton(dict):
             state = self._move(state, letter)
             nodes = self.nodes[state]
             if not nodes:
-                return None
+                break
             exact = [self.term[node] for node, k in nodes if k == 0 and self.term[node]]
             if exact:
                 return exact[0], 0
-        near = sorted(self.term[node] for node, k in self.nodes[state] if k == 1 and self.term[node] and len(self.term[node]) >= FUZZY_LENGTH)
+        near = {self.term[node] for node, k in self.nodes[state] if k == 1 and self.term[node] and len(self.term[node]) >= FUZZY_LENGTH}
+        near = sorted(near | self.swapped.get(word, set()))
         return (near[0], 1) if near and word not in self.innocent else None

@@ -16,6 +16,8 @@ from pricelens.llm.lexicon import PUNCTUATION, LexiconAutomaton
 from pricelens.llm.tables import read_table, stored
 
 STEMS = range(4, 10)
+#: A stem is lengthened, up to a whole word, while it keeps this share of its texts, so that near matches compare real terms.
+KEPT = 0.9
 #: Words on either side of a term that tell whether it is quoted.
 WINDOW = 10
 QUOTED, REPORTED = 0.3, 0.6
@@ -52,7 +54,7 @@ def _find_terms(model: Broadcast, name: str) -> Callable[[Column], Column]:
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         if name not in _LEXICONS:
             _LEXICONS.clear()
-            _LEXICONS[name] = LexiconAutomaton(model.value.stems, model.value.innocent)
+            _LEXICONS[name] = LexiconAutomaton(model.value.stems, model.value.innocent, swaps=True)
         lexicon, weight = _LEXICONS[name], (1.0, model.value.misspelled_weight)
         for batch in batches:
             out = []
@@ -76,12 +78,12 @@ def _with_terms(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _abusive_stems(sample: DataFrame) -> tuple[str, ...]:
-    """Beginnings of words that stand in toxic texts far more often than chance explains."""
+    """Words, or beginnings that many words share, that stand in toxic texts far more often than chance explains."""
     rows, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not 0 < toxic < rows:
         return ()
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    stems = F.flatten(F.transform(words, lambda w: F.array(*[F.when(F.char_length(w) >= n, F.substring(w, 1, n)) for n in STEMS])))
+    stems = F.flatten(F.transform(words, lambda w: F.array(*[F.when(F.char_length(w) >= n, F.substring(w, 1, n)) for n in STEMS], F.when(F.char_length(w) >= STEMS.stop, w))))
     counts = sample.select("toxic", F.explode(F.array_distinct(stems)).alias("stem")).where("stem is not null")
     counts = counts.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("texts"))
     # A stem's texts are toxic by chance with at most exp(-texts * divergence); all stems seen are candidates.
@@ -90,10 +92,11 @@ def _abusive_stems(sample: DataFrame) -> tuple[str, ...]:
     evidence = F.when(share > 0, F.col("texts") * (share * F.log(share / base) + other))
     n_stems = counts.count()
     strong = counts.where((share > 0.8) & (evidence > float(np.log(max(n_stems, 1)) + 3))).collect()
-    chosen: list[str] = []
+    texts, chosen = {r["stem"]: r["texts"] for r in strong}, []
     for row in sorted(strong, key=lambda r: (-(r["toxic"] + 0.5) / (r["texts"] + 1), len(r["stem"]), r["stem"])):
         if not any(row["stem"].startswith(c) or c.startswith(row["stem"]) for c in chosen):
-            chosen.append(row["stem"])
+            longer = [s for s in texts if s.startswith(row["stem"]) and texts[s] >= KEPT * row["texts"]]
+            chosen.append(max(longer, key=lambda s: (len(s), texts[s], s)))
     return tuple(chosen)
 
 

@@ -59,3 +59,22 @@ def test_quotation_misspelling_and_odd_rows(spark):
 def test_nothing_to_learn_from(spark):
     labelled = spark.createDataFrame([("a b", 0), (None, 1), ("c", None)], "text string, toxic int")
     assert learn_toxicity(labelled).stems == () and learn_toxicity(labelled.limit(0)).stems == ()
+
+
+def test_learned_terms_meet_misspelled_and_ordinary_words(spark):
+    rng = random.Random(4)
+    ordinary = "river stone light under seven moon paper glass table window garden winter idiom".split()
+    abusive = ["moron", "idiot", "stupid", "trash", "disgusting"]
+    # Labelled texts made up for this test; a rare slip like "moroon" must not shorten the learned term.
+    labelled = [(" ".join(rng.choices(ordinary, k=12)) + f" x{i}", 0) for i in range(600)]
+    labelled += [(f"{' '.join(rng.choices(ordinary, k=8))} you {abusive[i % 5]} x{i}", 1) for i in range(150)] + [("you moroon", 1)]
+    model = learn_toxicity(spark.createDataFrame(labelled, "text string, toxic int"))
+    assert sorted(model.stems) == sorted(abusive)
+    # Misspelled insults and ordinary words that begin like insults, made up for this test.
+    misspelled = ["m0ron", "idoit", "stuupid", "tr4sh", "disgustlng", "trahs"]
+    innocent = ["Morocco", "disguise", "idiom", "stupor", "path", "river"]
+    rows = [(i, f"what a {w} that is", None, None, 1) for i, w in enumerate(misspelled + innocent)]
+    found = {r["doc_id"]: r["toxicity"] for r in score_toxicity(spark.createDataFrame(rows, SCHEMA), model).collect()}
+    assert [found[i]["misspelled"] for i in range(len(misspelled))] == [[w] for w in misspelled]
+    clean = {found[i]["score"] for i in range(len(misspelled), len(rows))}
+    assert len(clean) == 1 and all(found[i]["score"] > max(clean) for i in range(len(misspelled)))
