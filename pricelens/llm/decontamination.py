@@ -65,7 +65,7 @@ class WindowFinder:
             for last, (length, ids) in self.automaton.iter(tuple(map(self.numbers.__getitem__, words))):
                 items |= ids
                 if runs and runs[-1][0] <= last - length + 1 <= runs[-1][1] + 1:
-                    runs[-1] = (runs[-1][0], last)
+                    runs[-1] = (runs[-1][0], max(runs[-1][1], last))
                 else:
                     runs.append((last - length + 1, last))
         runs = _merged(runs)

@@ -52,6 +52,20 @@ def test_odd_rows_in_blocks_and_at_once(spark):
             assert sum(len(WORD.findall(r["text"][s["start"] : s["end"]].translate(LOWER))) for s in c["spans"]) == c["n_hit"]
 
 
+def test_overlapping_items_in_different_blocks(spark):
+    passage = [f"w{i}" for i in range(120)]
+    items = [(1, " ".join(passage)), (2, " ".join(passage[:100])), (3, " ".join(passage[50:54])), (4, " ".join(passage[90:] + ["more"] * 9))]
+    rows = [(1, " ".join(passage), None, None, 1), (2, " ".join(["own"] * 30 + passage[40:80] + ["own"] * 700), None, None, 1), (3, " ".join(passage[60:] + ["more"] * 9 + passage[:30]), None, None, 1)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    for order in (items, items[::-1]):
+        benchmark = spark.createDataFrame(order, "item_id long, text string").coalesce(1)
+        for chars in (10, 10**6):
+            for r in find_contamination(docs, benchmark, block_chars=chars).collect():
+                c = r["contamination"]
+                assert (c["n_words"], c["n_hit"], c["items"]) == brute_force(r["text"], items)
+                assert sum(len(WORD.findall(r["text"][s["start"] : s["end"]])) for s in c["spans"]) == c["n_hit"]
+
+
 def test_empty_tables(spark):
     docs, nothing = spark.createDataFrame(odd_rows()[:6], SCHEMA), spark.createDataFrame([], "item_id long, text string")
     assert {r["contamination"]["n_hit"] for r in find_contamination(docs, nothing).collect()} == {0}
