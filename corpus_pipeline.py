@@ -28,10 +28,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
-    groups = near_duplicates(docs)
-    kept = groups.where(F.col("component_id").isNull() | (F.col("component_id") == F.col("doc_id"))).select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    """Keeps one row of each group of near duplicates, one with the smallest id.
+
+    Ids may repeat or be missing, so rows are numbered in the order of their ids and compared by number.
+    """
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    numbered = stored(ordered.withColumn("row_number", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates(numbered.select(F.col("row_number").alias("doc_id"), "text"))
+    kept = groups.where(F.col("component_id") == F.col("doc_id")).select(F.col("doc_id").alias("row_number"))
+    return numbered.join(kept, "row_number", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

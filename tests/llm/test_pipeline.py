@@ -24,3 +24,12 @@ def test_odd_rows_and_empty_table(spark, small_root):
         for _, stage in cp.STAGES:
             docs = cp.stored(stage(spark, docs, small_root), "stage")
         assert (docs.count() > 0) == bool(rows)
+
+
+def test_one_row_of_each_group_when_ids_repeat_or_are_missing(spark, small_root):
+    texts = ["the river runs under seven stones", "a paper moon over the glass garden", "winter light falls on an empty table"]
+    rows = [(1, texts[0]), (1, texts[0]), (1, texts[1]), (2, texts[1]), (None, texts[0]), (None, texts[2]), (None, texts[2])]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], SCHEMA)
+    kept = cp.keep_one_of_each_group(spark, docs, small_root)
+    assert kept.columns == docs.columns
+    assert sorted([(r["text"], r["doc_id"]) for r in kept.collect()], key=str) == sorted(zip(texts, [1, 1, None]), key=str)
