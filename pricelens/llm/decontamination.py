@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm.tables import read_table
+from pricelens.llm.worker import kept
 
 #: Bytes of UTF-8 text that belong to words, in lower case; all others separate words.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -89,18 +90,12 @@ def _merged(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-_FINDERS: dict[str, WindowFinder] = {}
-
-
 def _scan(items, window: int, name: str) -> Callable[[Column, Column], Column]:
     """A column function that runs the automaton of the broadcast ``items``, built once in each Python worker."""
 
     @F.arrow_udf(FOUND)
     def scan(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        if name not in _FINDERS:
-            _FINDERS.clear()
-            _FINDERS[name] = WindowFinder(items.value, window)
-        find = _FINDERS[name].find
+        find = kept(("benchmark", name), lambda: WindowFinder(items.value, window)).find
         for texts, earlier in batches:
             yield pa.array([find(t.as_py(), e.as_py()) for t, e in zip(texts, earlier)], _FOUND_TYPE)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pricelens.llm.cross_parsing import CrossParser
 from pricelens.llm.tables import read_table
+from pricelens.llm.worker import kept
 
 UNKNOWN = "und"
 #: Characters over which a lead in bits per character counts for the score.
@@ -40,9 +41,6 @@ def sample_languages(labelled: DataFrame, excerpts: int = 50, chars: int = 300)
     return {lang: "\n".join(passages) for lang, passages in samples.items()}
 
 
-_PARSERS: dict[str, CrossParser] = {}
-
-
 def _identify(samples: Broadcast, name: str) -> Callable[[Column], Column]:
     def chunks(texts: list[str]) -> Iterator[list[str]]:
         part, size = [], 0
@@ -57,10 +55,7 @@ def _identify(samples: Broadcast, name: str) -> Callable[[Column], Column]:
 
     @F.arrow_udf("lang string, score double, bits double")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        if name not in _PARSERS:
-            _PARSERS.clear()
-            _PARSERS[name] = CrossParser(samples.value)
-        parser = _PARSERS[name]
+        parser = kept(("languages", name), lambda: CrossParser(samples.value))
         for batch in batches:
             out = []
             for texts in chunks([t or "" for t in batch.to_pylist()]):

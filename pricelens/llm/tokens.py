@@ -18,10 +18,12 @@ from tokenizers import Tokenizer
 
 from pricelens.llm.tables import read_table, shared_path
 from pricelens.llm.token_file import TokenFileReader, TokenFileWriter
+from pricelens.llm.worker import kept
 
 #: A space between two blanks: byte-level pre-tokenization doesn't always start a piece there.
 INNER_SPACE = re.compile(r" (?<=\s )\s")
-KNOWN_PIECES = 1_000_000
+#: Characters and ids of pieces that a worker remembers.
+KNOWN_SIZE = 12_000_000
 #: Byte-level models spell each byte as one character: printable ones as in Latin-1, all others from U+0100 on.
 SPELLED = {b: 256 + i for i, b in enumerate(b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))}
 #: Below this character, ``str.isalpha`` and the pre-tokenizer agree about letters in every version of Unicode.
@@ -31,26 +33,27 @@ MANIFEST = "file string, place int, n_docs long, n_tokens long"
 
 
 class Encoder:
-    """Token ids of a text as little-endian bytes, as ``Tokenizer.encode`` gives them without special tokens.
+    """Token ids of a text as little-endian bytes, as ``Tokenizer.encode`` gives them with ``add_special_tokens=False``.
 
-    Strings of special tokens in a text are ordinary text. With a byte-level
+    Strings of special tokens in a text become their ids, or with ``plain`` are ordinary text. With a byte-level
     tokenizer each space in a text starts a new piece, so texts are cut there and
     the library encodes each distinct piece once; the pieces are kept, up to
-    ``KNOWN_PIECES``. A piece of Latin letters needs no further cutting and goes
+    ``KNOWN_SIZE``. A piece of Latin letters needs no further cutting and goes
     to the library's model directly. Texts with runs of blanks and other
     tokenizers are encoded whole.
     """
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, plain: bool = False) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain
         self.model = self.tokenizer.model
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.typecode = "H" if self.width == 2 else "I"
         self.by_piece = type(self.tokenizer.pre_tokenizer).__name__ == "ByteLevel" and not self.tokenizer.pre_tokenizer.add_prefix_space
         self.by_piece &= self.tokenizer.normalizer is None
         self.pieces: dict[str, bytes] = {}
+        self.size = 0
         self.marks = dict(zip(",.", self._encode([",", "."])))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -58,63 +61,61 @@ class Encoder:
 
     def _word(self, piece: str) -> bytes | None:
         """Ids of a piece of Latin letters, with or without a space before them; None for any other."""
+        letters = piece.removeprefix(" ")
+        if not letters.isalpha() or max(letters) >= LATIN_END:
+            return None
         if piece not in self.pieces:
-            letters = piece.removeprefix(" ")
-            if not letters.isalpha() or max(letters) >= LATIN_END:
-                return None
             spelled = piece.replace(" ", SPACE) if piece.isascii() else piece.encode().decode("latin-1").translate(SPELLED)
-            self.pieces[piece] = array(self.typecode, [t.id for t in self.model.tokenize(spelled)]).tobytes()
+            self._keep(piece, array(self.typecode, [t.id for t in self.model.tokenize(spelled)]).tobytes())
         return self.pieces[piece]
 
+    def _keep(self, piece: str, ids: bytes) -> None:
+        self.pieces[piece] = ids
+        self.size += len(piece) + len(ids) // self.width
+
     def _learn(self, pieces: set[str]) -> None:
         rest = []
         for piece in pieces:
-            # A full stop or comma after a word is a token of its own.
+            # A full stop or comma after nothing but letters is a token of its own.
             mark = piece[-1:] if piece[-1:] in self.marks else ""
             word = self._word(piece.removesuffix(mark))
             if word is None:
                 rest.append(piece)
             elif mark:
-                self.pieces[piece] = word + self.marks[mark]
-        self.pieces.update(zip(rest, self._encode(rest)))
+                self._keep(piece, word + self.marks[mark])
+        for piece, ids in zip(rest, self._encode(rest)):
+            self._keep(piece, ids)
 
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
         cut = [t.split(" ") if self.by_piece and not INNER_SPACE.search(t) else None for t in texts]
         # The first piece has no space before it, so it is known under another name.
         for pieces in filter(None, cut):
             pieces[1:] = [f" {p}" for p in pieces[1:]]
-        if len(self.pieces) > KNOWN_PIECES:
-            self.pieces.clear()
+        if self.size > KNOWN_SIZE:
+            self.pieces, self.size = {}, 0
         self._learn({p for pieces in cut if pieces for p in pieces} - self.pieces.keys())
         for text, pieces in zip(texts, cut):
             yield b"".join(map(self.pieces.__getitem__, pieces)) if pieces else self._encode([text])[0]
 
 
-_ENCODERS: dict[str, Encoder] = {}
-
-
-def _encoder(path: str) -> Encoder:
-    if path not in _ENCODERS:
-        _ENCODERS[path] = Encoder(path)
-    return _ENCODERS[path]
-
-
 def _files(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(uri)
+    """Arrow's file system for a path of Spark's, and the path in it; Arrow knows Hadoop's ``s3a`` and ``s3n`` as ``s3``."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", uri))
 
 
-def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0) -> DataFrame:
+def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0, plain: bool = False) -> DataFrame:
     """Writes ``docs`` as token files under ``folder``, in ascending order of ``doc_id`` (null first).
 
     ``tokenizer`` is the path of a ``tokenizers`` file on every machine. Each
     document gets ``end_id`` after its last id; null and empty texts are that id
-    alone. Documents are dealt into ranges of ids; each task streams its range into
+    alone. Strings of special tokens in a text become their ids; with ``plain`` they
+    are ordinary text. Documents are dealt into ranges of ids; each task streams its range into
     one file, which gets its final name when complete, so a repeated task replaces
     it. Returns the manifest, one row per file, which is stored in the folder too.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, place = _encoder(tokenizer), TaskContext.get().partitionId()
+        encode, place = kept(("encoder", tokenizer, plain), lambda: Encoder(tokenizer, plain)), TaskContext.get().partitionId()
         files, path = _files(folder)
         name = f"part-{place:06d}.tokens"
         end = np.array([end_id], f"<u{encode.width}").tobytes()

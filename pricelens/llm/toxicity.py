@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pricelens.llm.lexicon import PUNCTUATION, LexiconAutomaton
 from pricelens.llm.tables import read_table, stored
+from pricelens.llm.worker import kept
 
 STEMS = range(4, 10)
 #: A stem is lengthened, up to a whole word, while it keeps this share of its texts, so that near matches compare real terms.
@@ -46,16 +47,11 @@ def context_score(words: list[str], i: int) -> float:
     return (QUOTED if quoted else 1.0) * (REPORTED if reported else 1.0)
 
 
-_LEXICONS: dict[str, LexiconAutomaton] = {}
-
-
 def _find_terms(model: Broadcast, name: str) -> Callable[[Column], Column]:
     @F.arrow_udf(FOUND)
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        if name not in _LEXICONS:
-            _LEXICONS.clear()
-            _LEXICONS[name] = LexiconAutomaton(model.value.stems, model.value.innocent, swaps=True)
-        lexicon, weight = _LEXICONS[name], (1.0, model.value.misspelled_weight)
+        lexicon = kept(("terms", name), lambda: LexiconAutomaton(model.value.stems, model.value.innocent, swaps=True))
+        weight = (1.0, model.value.misspelled_weight)
         for batch in batches:
             out = []
             for text in batch:

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import io
 import os
+import random
 import zlib
 
 import numpy as np
@@ -10,7 +11,7 @@ import zstandard
 from tokenizers import Tokenizer
 
 from pricelens.llm.token_file import TokenFileReader, TokenFileWriter
-from pricelens.llm.tokens import Encoder, read_tokens, token_output, write_tokens
+from pricelens.llm.tokens import KNOWN_SIZE, Encoder, _files, read_tokens, token_output, write_tokens
 from tests.llm.corpus import SCHEMA, odd_rows, table_rows, with_clashes
 
 
@@ -22,7 +23,6 @@ def path() -> str:
 @pytest.fixture(scope="module")
 def encode(path):
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return lambda t: tokenizer.encode(t or "", add_special_tokens=False).ids
 
 
@@ -45,6 +45,24 @@ def test_pieces_encode_like_whole_texts(name):
     assert [np.frombuffer(b, f"<u{encoder.width}").tolist() for b in encoder(texts)] == [e.ids for e in whole]
 
 
+@pytest.mark.parametrize("plain", [False, True])
+def test_ids_never_depend_on_earlier_texts(path, plain):
+    """Made-up strings of words and marks, in batches through one encoder that forgets now and then."""
+    rng, encoder = random.Random(8), Encoder(path, plain)
+    parts = ["etc", "Mr", "été", "x", " ", " ", " ", ".", ",", "...", "'s", "!", "7", "<|endoftext|>", "\n"]
+    for batch in range(40):
+        texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(12))) for _ in range(50)]
+        if batch == 30:
+            encoder.size = KNOWN_SIZE + 1
+        want = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+        assert [np.frombuffer(b, f"<u{encoder.width}").tolist() for b in encoder(texts)] == [e.ids for e in want]
+
+
+def test_folders_in_object_stores_are_known():
+    """Made-up address; nothing is read."""
+    assert _files("s3a://made-up-bucket/tokens?region=eu-west-1")[1] == "made-up-bucket/tokens"
+
+
 def test_odd_rows_round_trip_and_single_documents(spark, tmp_path, path, encode):
     rows = odd_rows() + [(10_003, "again", None, None, None), (None, "no id", None, None, None)]
     folder = f"file:{tmp_path}/tokens"
