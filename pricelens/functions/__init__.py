@@ -3,6 +3,7 @@
 from pricelens.functions.columns import (
     DAILY_FILE_PATTERN,
     directory_day,
+    directory_day_text,
     file_name,
     file_name_day,
     finite_positive,
@@ -17,6 +18,7 @@ from pricelens.functions.columns import (
 __all__ = [
     "DAILY_FILE_PATTERN",
     "directory_day",
+    "directory_day_text",
     "file_name",
     "file_name_day",
     "finite_positive",

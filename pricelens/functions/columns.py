@@ -36,12 +36,16 @@ def is_daily_file(path: Column | str) -> Column:
     return file_name(path).rlike(DAILY_FILE_PATTERN)
 
 
-def directory_day(path: Column | str) -> Column:
-    """Date of the ``dt=YYYYMMDD`` directory holding the file; NULL if absent or impossible."""
+def directory_day_text(path: Column | str) -> Column:
+    """Eight digits of the ``dt=YYYYMMDD`` directory holding the file, real date or not; NULL if absent."""
     p = _col(path)
     parent = F.substring_index(F.substring_index(p, "/", -2), "/", 1)
-    digits = F.when(p.contains("/") & parent.rlike(_DAY_DIRECTORY_PATTERN), F.substring(parent, 4, 8))
-    return F.try_to_date(digits, "yyyyMMdd")
+    return F.when(p.contains("/") & parent.rlike(_DAY_DIRECTORY_PATTERN), F.substring(parent, 4, 8))
+
+
+def directory_day(path: Column | str) -> Column:
+    """Date of the ``dt=YYYYMMDD`` directory holding the file; NULL if absent or impossible."""
+    return F.try_to_date(directory_day_text(path), "yyyyMMdd")
 
 
 def file_name_day(path: Column | str) -> Column:

@@ -263,15 +263,31 @@ def test_blocked_days_are_never_stored(spark, tmp_path):
 
 
 def test_landing_keeps_all_lines_of_a_day_and_skips_landed_files(spark, tmp_path):
+    """Made-up listing: 1 January is landed, 2 January and an impossible day are new."""
     lake = Lake(str(tmp_path))
-    quotes = _lines(spark, [("20250101", 1, 1, 2.0, 1), ("20250102", 1, None, None, -1), ("20250102", 2, 1, 3.0, 1)])
+    quotes = _lines(spark, [("20250101", 1, 1, 2.0, 1), ("20250102", 1, None, None, -1), ("20250102", 2, 1, 3.0, 1), ("20250231", 1, 1, 4.0, 1)])
+    quotes = quotes.union(quotes)
     arrival = dt.datetime(2025, 1, 3, tzinfo=UTC)
     spark.createDataFrame([(DAY_FILE.format("20250101"), 10, arrival)], MANIFEST_SCHEMA).write.parquet(lake.manifest)
-    drops = spark.createDataFrame([(DAY_FILE.format(d), 10, arrival) for d in ("20250101", "20250102")], "file_key string, size_bytes bigint, modified_ts timestamp")
-    assert sorted(r["action"] for r in land_files(spark, drops, quotes, lake).collect()) == ["landed", "skipped"]
-    assert {(r["dt"].day, r["line_no"]) for r in spark.read.parquet(lake.raw).collect()} == {(2, 1), (2, 2)}
-    assert {r["action"] for r in land_files(spark, drops, quotes, lake).collect()} == {"skipped"}
-    assert spark.read.parquet(lake.raw).count() == 2
+
+    def drops(*files):
+        return spark.createDataFrame([(key, size, arrival) for key, size in files], "file_key string, size_bytes bigint, modified_ts timestamp")
+
+    def raw():
+        return sorted((r["dt"], r["line_no"]) for r in spark.read.schema("dt string, line_no bigint").parquet(lake.raw).collect())
+
+    listing = [(DAY_FILE.format(d), 10) for d in ("20250101", "20250102", "20250231")]
+    assert sorted(r["action"] for r in land_files(spark, drops(*listing), quotes, lake).collect()) == ["landed", "landed", "skipped"]
+    assert raw() == [("20250102", 1), ("20250102", 2), ("20250231", 1)]
+    assert {r["action"] for r in land_files(spark, drops(*listing), quotes, lake).collect()} == {"skipped"}
+    assert raw() == [("20250102", 1), ("20250102", 2), ("20250231", 1)]
+    # Another feed's file for a landed day brings the whole day; a backup copy never does.
+    late, backup = (DAY_FILE.format("20250101").replace(*change) for change in (("feed000", "feed001"), ("daily_prices_20250101", "backup")))
+    more = quotes.where("source_file like '%dt=20250101/%'")
+    lines = quotes.union(more.withColumn("source_file", F.lit(late))).union(more.withColumn("source_file", F.lit(backup)))
+    actions = {r["file_key"]: r["action"] for r in land_files(spark, drops(*listing, (late, 5), (backup, 5)), lines, lake).collect()}
+    assert (actions[late], actions[backup]) == ("landed", "invalid")
+    assert raw() == [("20250101", 1), ("20250101", 1), ("20250102", 1), ("20250102", 2), ("20250231", 1)]
 
 
 def test_states_are_stored(spark, small_root):
