@@ -104,3 +104,20 @@ def turning_points(series: DataFrame, keys: Sequence[str], value: str = "index_v
     )
     inside = (day - span >= F.min(day).over(whole)) & (day + span <= F.max(day).over(whole))
     return rounded.withColumn("kind", F.when(inside, kind)).where(F.col("kind").isNotNull()).select(*keys, "dt", "kind", value)
+
+
+def monthly_inflation(index: DataFrame) -> DataFrame:
+    """Mean of each index series per calendar month, with its change on the month and on the year before.
+
+    ``mom`` and ``yoy`` are fractions and compare with that very month: if it has no value, or 0,
+    they are NULL, so a missing month is never bridged. ``days`` counts the month's values.
+    """
+    month = F.trunc("dt", "month").alias("month")
+    months = index.where(F.col("index_value").isNotNull()).groupBy(month, *SERIES).agg(F.avg("index_value").alias("index_value"), F.count(F.lit(1)).alias("days"))
+    months = reusable(months)
+    out = months
+    for name, distance in (("mom", 1), ("yoy", 12)):
+        earlier = months.select(F.add_months("month", distance).alias("month"), *SERIES, F.col("index_value").alias("earlier"))
+        change = F.try_divide(F.col("index_value"), F.nullif("earlier", F.lit(0.0))) - 1
+        out = out.join(earlier, ["month", *SERIES], "left").withColumn(name, round_half_even(change, 6)).drop("earlier")
+    return out.select("month", *SERIES, "index_value", "days", "mom", "yoy")

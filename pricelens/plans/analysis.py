@@ -11,8 +11,9 @@ from pricelens.operators.dimensions import weight_terms
 from pricelens.operators.dispersion import shop_price_dispersion as dispersion
 from pricelens.operators.materialize import reusable
 from pricelens.plans import inputs
+from pricelens.plans.indices import COMPUTE_PRICE_INDEX_SQL, price_index
 from pricelens.plans.quality import cleaned_index
-from pricelens.plans.sql_common import FACT_CTE, KEPT_CTE, LINES_CTE, TERMS_CTE, laspeyres_select, with_ctes
+from pricelens.plans.sql_common import FACT_CTE, KEPT_CTE, LINES_CTE, TERMS_CTE, with_ctes
 
 
 def index_chain_linked(spark: SparkSession, root: str) -> DataFrame:
@@ -83,6 +84,25 @@ LEFT JOIN m b ON b.dt = s.dt AND b.product_id = p.product_id
 )
 
 
+def monthly_inflation(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly mean, month-on-month and year-on-year change of every index series, to set beside official inflation."""
+    return trends.monthly_inflation(price_index(spark, root))
+
+
+MONTHLY_INFLATION_SQL = f"""
+WITH m AS (
+  SELECT CAST(date_trunc('month', dt) AS DATE) AS month, index_level, category_name, avg(index_value) AS v, count(*) AS days
+  FROM ({COMPUTE_PRICE_INDEX_SQL}) WHERE index_value IS NOT NULL GROUP BY ALL
+)
+SELECT m.month, m.index_level, m.category_name, m.v AS index_value, m.days,
+       round_even((m.v / nullif(a.v, 0) - 1) * 1000000, 0) / 1000000 AS mom,
+       round_even((m.v / nullif(y.v, 0) - 1) * 1000000, 0) / 1000000 AS yoy
+FROM m
+LEFT JOIN m a ON a.month = m.month - INTERVAL 1 MONTH AND a.index_level = m.index_level AND a.category_name = m.category_name
+LEFT JOIN m y ON y.month = m.month - INTERVAL 1 YEAR AND y.index_level = m.index_level AND y.category_name = m.category_name
+"""
+
+
 def category_turning_points(spark: SparkSession, root: str, span: int = 30) -> DataFrame:
     """Days on which the cleaned index of a category, at any depth, peaked or bottomed out."""
     products, categories = inputs.products(spark, root), inputs.categories(spark, root)

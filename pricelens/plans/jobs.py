@@ -31,6 +31,7 @@ from pricelens.sources.sinks import (
     overwrite_table,
     read_partitioned,
     register_table,
+    replace_day,
     report_count,
     write_partitioned,
 )
@@ -170,12 +171,10 @@ def increment_day(spark: SparkSession, raw_root: str, day: _dt.date, lake: Lake)
     base_date = state_base.agg(F.min("base_date")).scalar()
 
     checked = ln.validate_quotes(day_quotes).where(F.col("dt") == F.lit(day))
-    write_partitioned(
-        checked.where(F.col("reject_reason").isNotNull()).select("dt", "source_file", "line_no", "reject_reason"),
-        lake.quarantine, ["dt", "source_file", "line_no"], grain="day", dynamic=True,
-    )
+    rejected = checked.where(F.col("reject_reason").isNotNull()).select("dt", "source_file", "line_no", "reject_reason")
+    replace_day(rejected, lake.quarantine, day, ["source_file", "line_no"])
     day_fact = ln.daily_price_fact(ln.kept_lines(day_quotes).where(F.col("dt") == F.lit(day)))
-    write_partitioned(day_fact, lake.fact, FACT_SORT, grain="day", dynamic=True)
+    replace_day(day_fact, lake.fact, day, FACT_SORT)
 
     stored = read_partitioned(spark, lake.fact, FACT_SCHEMA, grain="day")
     stored_day = stored.where(F.col("dt") == F.lit(day))
@@ -183,7 +182,10 @@ def increment_day(spark: SparkSession, raw_root: str, day: _dt.date, lake: Lake)
     categories = inputs.categories(spark, raw_root)
     changed = stored if rebuild else stored_day
     new_index = ix.compute_price_index(changed, products, categories, base=state_base.select("product_id", "p0"))
-    write_partitioned(new_index, lake.index, INDEX_SORT, grain="day", dynamic=True)
+    if rebuild:
+        write_partitioned(new_index, lake.index, INDEX_SORT, grain="day", dynamic=True)
+    else:
+        replace_day(new_index, lake.index, day, INDEX_SORT)
 
     last = spark.read.parquet(lake.last_prices)
     today = stored_day.select("product_id", F.col("dt").alias("d"), F.col("price").alias("p"))

@@ -10,6 +10,7 @@ alone would send a whole month to one task.
 
 from __future__ import annotations
 
+import datetime as _dt
 import logging
 import re
 from collections.abc import Sequence
@@ -74,6 +75,16 @@ def write_partitioned(
     writer.parquet(path)
 
 
+def replace_day(df: DataFrame, path: str, day: _dt.date, sort_cols: Sequence[str]) -> None:
+    """Replace one day of a table split by day with the rows of ``df``, also if there are none.
+
+    A dynamic overwrite only replaces days that have rows, so what a corrected day
+    no longer has would stay.
+    """
+    keys = [c for c in sort_cols if c != "dt"]
+    reusable(df.drop("dt")).repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode("overwrite").parquet(f"{path}/dt={day:%Y-%m-%d}")
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: str, grain: str = "month") -> DataFrame:
     """Read a table written by :func:`write_partitioned` under a fixed schema."""
     if grain == "month":

@@ -14,7 +14,7 @@ from pricelens.operators.dimensions import load_category_dimension, load_product
 from pricelens.plans import indices, reports
 from pricelens.plans.ingest import land_actions, land_files, store_validated
 from pricelens.plans.jobs import increment_day, restate_after_late_lines
-from pricelens.plans.lake import INDEX_SCHEMA, MANIFEST_SCHEMA, Lake, job_lake
+from pricelens.plans.lake import FACT_SCHEMA, INDEX_SCHEMA, MANIFEST_SCHEMA, Lake, job_lake
 from pricelens.plans.quality import publish
 from pricelens.sources.csv_drops import read_csv_drops
 from pricelens.sources.sinks import export_index_csv, read_partitioned, register_table
@@ -183,6 +183,21 @@ def test_increments_from_the_first_day_and_reruns(spark, market, tmp_path):
     assert stored == want
 
 
+def test_a_corrected_day_keeps_nothing_stale(spark, market, tmp_path):
+    """2 January first has a line without an id and a price for SKU 2; then neither; then no usable line at all."""
+    prods, cats = market
+    lake, day = Lake(str(tmp_path / "lake")), dt.date(2025, 1, 2)
+    for k, lines in enumerate([[(1, 11.0), (2, 9.0), (None, 3.0)], [(1, 11.0)], [(None, 1.0)]]):
+        raw = tmp_path / f"raw{k}"
+        b.quotes(spark, {"20250101": [(1, 10.0), (2, 20.0)], "20250102": lines}).write.parquet(str(raw / "price_quotes.parquet"))
+        prods.withColumnRenamed("base_price", "price").write.parquet(str(raw / "product_catalog.parquet"))
+        cats.write.parquet(str(raw / "category_tree.parquet"))
+        index = increment_day(spark, str(raw), day, lake)
+        rejects = spark.read.parquet(lake.quarantine).where(F.col("dt") == F.lit(day)).count()
+        priced = read_partitioned(spark, lake.fact, FACT_SCHEMA, grain="day").where(F.col("dt") == F.lit(day)).count()
+        assert (rejects, priced, index.isEmpty()) == [(1, 2, False), (0, 1, False), (1, 0, True)][k]
+
+
 def test_unreadable_state_stops_the_increment(spark, market, tmp_path):
     lake = Lake(str(tmp_path / "lake"))
     os.makedirs(lake.basket)

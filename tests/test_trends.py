@@ -125,3 +125,14 @@ def test_lowest_and_highest_shop(spark, dims):
     assert (one["sources"], one["min_price"], one["max_price"], one["spread"]) == (4, 20.0, 30.0, 1.5)
     assert (one["low_feed"], one["low_shop"], one["high_feed"], one["high_shop"]) == ("east", "s9", "east", "s2")
     assert {p: got[p]["category_spread"] for p in got} == {1: 1.5, 3: 2.0, 7: 4.0, 8: 4.0}
+
+
+def test_inflation_never_bridges_a_missing_month(spark):
+    values = {"2024-01-10": 100.0, "2024-01-20": 110.0, "2024-02-29": 126.0, "2024-04-01": 0.0, "2024-05-01": 5.0, "2024-05-02": None, "2025-01-31": 210.0}
+    rows = [(dt.date.fromisoformat(d), "总指数", ALL_CATEGORIES, v) for d, v in values.items()]
+    index = spark.createDataFrame(rows, "dt date, index_level string, category_name string, index_value double")
+    got = {(r["month"].year, r["month"].month): (r["index_value"], r["days"], r["mom"], r["yoy"]) for r in trends.monthly_inflation(index).collect()}
+    assert got == {
+        (2024, 1): (105.0, 2, None, None), (2024, 2): (126.0, 1, 0.2, None), (2024, 4): (0.0, 1, None, None),
+        (2024, 5): (5.0, 1, None, None), (2025, 1): (210.0, 1, None, 1.0),
+    }
