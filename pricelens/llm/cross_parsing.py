@@ -88,8 +88,11 @@ class CrossParser:
         lowered = [t.lower() for t in texts]
         codes = self.codes[np.frombuffer("".join(lowered).encode("utf-32-le", "replace"), "<u4")]
         ends = np.cumsum([len(t) for t in lowered])
-        keep = codes != GAP
-        keep[1:] |= keep[:-1]
+        letters = codes != GAP
+        behind = np.concatenate([[False], letters])[:-1]
+        # The end of one text says nothing about the start of the next.
+        behind[ends[ends < len(codes)]] = False
+        keep = letters | behind
         total = np.concatenate([[0], np.cumsum(keep)])
         return codes[keep], np.diff(total[np.concatenate([[0], ends])])
 

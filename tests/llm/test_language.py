@@ -45,6 +45,15 @@ def test_phrases_match_substring_search():
         assert own.tolist() == pytest.approx([brute_force_bits(text, samples[k]) for k in "xyz"])
 
 
+def test_texts_are_parsed_alike_alone_and_together():
+    parser = CrossParser({"de": "und der die das und nicht", "en": "and the of to and not"})
+    texts = ["... und", "ab", "... und", "", "7 the", "x", "", " a b ", "!"]
+    bits, lengths = parser.parse(texts)
+    for text, own, length in zip(texts, bits, lengths):
+        alone = parser.parse([text])
+        assert (own.tolist(), length) == (alone[0][0].tolist(), alone[1][0])
+
+
 def test_odd_rows_and_empty_tables(spark):
     rows = odd_rows()
     df = with_clashes(spark.createDataFrame(rows, SCHEMA))
