@@ -15,6 +15,7 @@ ALL_CATEGORIES = "__ALL__"
 LASPEYRES = "laspeyres"
 PAASCHE = "paasche"
 FISHER = "fisher"
+GEKS = "geks"
 
 # Column order of the stored tables.
 FACT_COLUMNS = ["dt", "product_id", "category_id", "name", "price"]

@@ -166,6 +166,19 @@ def daily_price_volume(lines: DataFrame) -> DataFrame:
     )
 
 
+def daily_sales(lines: DataFrame) -> DataFrame:
+    """The fact's price and category with the day's sales ``amount``, 0 without a usable volume."""
+    return (
+        unique_lines(lines.select("dt", "product_id", "category_id", "price", "sales_volume", *LINE_KEY))
+        .groupBy("dt", "product_id")
+        .agg(
+            _first_non_null("category_id").alias("category_id"),
+            round_half_even(_geometric_mean(), 4).alias("price"),
+            F.coalesce(_stable_sum(F.col("price"), _usable_volume().cast("double")), F.lit(0.0)).alias("amount"),
+        )
+    )
+
+
 def daily_arithmetic_price(lines: DataFrame) -> DataFrame:
     """Alternative merge: arithmetic mean of the day's distinct lines, with their count."""
     return (

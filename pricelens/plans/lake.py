@@ -47,6 +47,10 @@ class Lake:
     def basket(self) -> str:
         return self.path("state", "base_basket")
 
+    @property
+    def yearly_baskets(self) -> str:
+        return self.path("yearly_baskets")
+
     @property
     def last_prices(self) -> str:
         return self.path("state", "sku_last_prices")
