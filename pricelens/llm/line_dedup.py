@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm.tables import read_table, stored
+from pricelens.llm.tables import read_table, shielded, stored
 from pricelens.llm.text import BLANKS, ascii_lower
 
 
@@ -32,7 +32,8 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_length: int
     Only line keys are shuffled for counting. The positions to drop return to
     each document as one array, and the text is cut where it lies.
     """
-    docs = docs.drop("n_lines", "n_dropped").withColumn("text", F.coalesce("text", F.lit("")))
+    docs, named = shielded(docs.drop("n_lines", "n_dropped"), ["doc_id", "text"])
+    docs = docs.withColumn("text", F.coalesce("text", F.lit("")))
     keyed = stored(
         docs.select("doc_id", F.xxhash64("text").alias("content"), _line_keys(F.col("text"), min_length).alias("keys")),
         "line-keys",
@@ -59,11 +60,11 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_length: int
     all_positions = F.sequence(F.lit(0), F.size("_lines") - 1)
     kept = F.when(F.col("_positions").isNull(), all_positions).otherwise(F.array_except(all_positions, "_positions"))
     cut = F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")
-    return lines.select(
+    return named(lines.select(
         *[F.when(F.col("_positions").isNull(), F.col("text")).otherwise(cut).alias(c) if c == "text" else F.col(c) for c in docs.columns],
         F.size("_lines").cast("long").alias("n_lines"),
         F.when(F.col("_positions").isNull(), 0).otherwise(F.size(F.array_distinct("_positions"))).cast("long").alias("n_dropped"),
-    )
+    ))
 
 
 def common_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricelens.llm.tables import read_table, stored
+from pricelens.llm.tables import read_table, shielded, stored
 from pricelens.llm.text import WORD, count_words
 
 
@@ -109,6 +109,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] | Mapping[str, float]
     Columns are those of ``docs``; null and blank texts hold no words and are
     left out, as are sources whose target is 0.
     """
+    docs, named = shielded(docs, ["doc_id", "text", "source"])
     key = _keyed(docs, seed)
     sized = stored(docs.select("source", count_words(F.col("text")).alias("size"), key.alias("key")), "mix-sizes")
     rows = _with_plan(docs.withColumn("_key", key), plan_mix(sized, weights, max_epochs))
@@ -123,7 +124,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] | Mapping[str, float]
         F.when(F.col("_words") >= count_words(F.col("text")), F.array("text")).when(F.col("_words") > 0, F.array(shortened)).otherwise(F.array().cast("array<string>")),
     )
     rows = rows.where(F.col("text").rlike(WORD)).withColumns({"_full": full, "_words": words})
-    return rows.withColumn("_text", F.explode(texts)).select([F.col("_text").alias("text") if c == "text" else F.col(c) for c in docs.columns])
+    return named(rows.withColumn("_text", F.explode(texts)).select([F.col("_text").alias("text") if c == "text" else F.col(c) for c in docs.columns]))
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricelens.llm.tables import read_table, shared_path
+from pricelens.llm.tables import read_table, shared_path, shielded
 
 
 @dataclass(frozen=True)
@@ -72,7 +72,8 @@ def scan_secrets(docs: DataFrame, ledger: str, rules: Sequence[Rule] = RULES) ->
     ``secrets`` of the input is replaced.
     """
     spark = docs.sparkSession
-    docs = docs.drop("secrets").withColumn("_blob", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)))
+    docs, named = shielded(docs.drop("secrets"), ["text"])
+    docs = docs.withColumn("_blob", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)))
     current = F.array(*[F.struct(F.lit(r.kind).alias("kind"), F.lit(r.version).alias("version")) for r in rules])
     in_force = F.array_contains(current, F.struct("kind", "version"))
     seen = _read_ledger(spark, ledger).where(in_force).groupBy("blob").agg(F.collect_set("kind").alias("seen"))
@@ -93,6 +94,9 @@ def scan_secrets(docs: DataFrame, ledger: str, rules: Sequence[Rule] = RULES) ->
     findings = (
         _read_ledger(spark, ledger)
         .where(in_force & (F.size("matches") > 0))
+        # Runs that overlapped may both have added a scan.
+        .groupBy("blob", "kind")
+        .agg(F.first("matches").alias("matches"))
         .select("blob", "kind", F.posexplode("matches").alias("position", "match"))
         .withColumn("end", F.sum(F.col("match.gap") + F.col("match.length")).over(one_scan))
         .where("match.valid")
@@ -102,7 +106,7 @@ def scan_secrets(docs: DataFrame, ledger: str, rules: Sequence[Rule] = RULES) ->
     )
     joined = docs.join(findings, F.col("_blob") == F.col("_found"), "left").drop("_blob", "_found")
     none = F.array().cast(findings.schema["secrets"].dataType)
-    return joined.withColumn("secrets", F.coalesce("secrets", none))
+    return named(joined.withColumn("secrets", F.coalesce("secrets", none)))
 
 
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:

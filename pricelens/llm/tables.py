@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def shielded(docs: DataFrame, used: Collection[str]) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``docs`` with all columns but the ``used`` ones renamed, so that no helper column can meet them.
+
+    The second result gives a DataFrame that came from the first its own names back.
+    """
+    names = {c if c in used else f"own column {i}": c for i, c in enumerate(docs.columns)}
+    return docs.toDF(*names), lambda out: out.toDF(*[names.get(c, c) for c in out.columns])
+
+
 def shared_path(spark: SparkSession, label: str) -> str:
     """A new path under the session's checkpoint folder (``spark.checkpoint.dir``).
 

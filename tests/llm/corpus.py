@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 #: Names that operators use for their own results, to show that extra columns don't disturb them.
-CLASHING = ["size", "target", "key", "words", "blob", "component_id", "score", "position", "start"]
+CLASHING = ["size", "target", "key", "words", "blob", "component_id", "score", "position", "start", "_key", "_target", "_text", "_positions", "_lines", "_blob"]
 
 
 def table_rows(folder: str, name: str) -> list[dict]:
