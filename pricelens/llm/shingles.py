@@ -9,6 +9,8 @@ import pyarrow as pa
 
 #: Bytes hashed at once, which bounds the memory of a worker whatever the size of a batch.
 CHUNK = 2_000_000
+#: Texts taken out of a batch at once.
+ROWS = 256
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
@@ -47,22 +49,23 @@ def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """For each text the sorted distinct hashes of its runs of ``words`` words; of all its words, if it has fewer."""
-    raw = [t.encode("utf-8", "replace") if t else b"" for t in texts.to_pylist()]
-    at = 0
-    while at < len(raw):
-        to, size = at, 0
-        while to < len(raw) and (to == at or size + len(raw[to]) <= CHUNK):
-            size += len(raw[to])
-            to += 1
-        hashes, upto = word_hashes(np.frombuffer(b"".join(raw[at:to]), np.uint8), np.cumsum([len(r) for r in raw[at:to]]))
-        padded = np.concatenate([hashes, np.zeros(words, np.uint64)])
-        runs = mix(sum((padded[i : i + len(hashes)] * mix(np.full(1, i + 1, np.uint64)) for i in range(words)), np.zeros(len(hashes), np.uint64)))
-        begin = 0
-        for end in upto.tolist():
-            if end - begin >= words:
-                yield np.unique(runs[begin : end - words + 1])
-            else:
-                own = np.arange(1, end - begin + 1, dtype=np.uint64)
-                yield mix(np.atleast_1d((hashes[begin:end] * mix(own)).sum(dtype=np.uint64)))[: end - begin]
-            begin = end
-        at = to
+    for first in range(0, len(texts), ROWS):
+        raw = [t.encode("utf-8", "replace") if t else b"" for t in texts.slice(first, ROWS).to_pylist()]
+        at = 0
+        while at < len(raw):
+            to, size = at, 0
+            while to < len(raw) and (to == at or size + len(raw[to]) <= CHUNK):
+                size += len(raw[to])
+                to += 1
+            hashes, upto = word_hashes(np.frombuffer(b"".join(raw[at:to]), np.uint8), np.cumsum([len(r) for r in raw[at:to]]))
+            padded = np.concatenate([hashes, np.zeros(words, np.uint64)])
+            runs = mix(sum((padded[i : i + len(hashes)] * mix(np.full(1, i + 1, np.uint64)) for i in range(words)), np.zeros(len(hashes), np.uint64)))
+            begin = 0
+            for end in upto.tolist():
+                if end - begin >= words:
+                    yield np.unique(runs[begin : end - words + 1])
+                else:
+                    own = np.arange(1, end - begin + 1, dtype=np.uint64)
+                    yield mix(np.atleast_1d((hashes[begin:end] * mix(own)).sum(dtype=np.uint64)))[: end - begin]
+                begin = end
+            at = to
