@@ -66,11 +66,13 @@ class CrossParser:
         self.codes[alphabet] = np.arange(len(alphabet)) + 2
         # A table entry is the next state, already multiplied by the row length, plus 1 if a new phrase begins.
         self.row = 1 << max(1, int(len(alphabet) + 1).bit_length())
-        tables, self.starts, self.bits, offset = [], [], [], 0
-        for name in self.names:
-            codes, _ = self._normalised([samples[name]])
+        self.starts, self.bits, offset = [], [], 0
+        coded = [self._normalised([samples[name]])[0] for name in self.names]
+        # An automaton has at most two states a code. Memory that isn't written to isn't taken.
+        space = np.empty(sum(2 * len(codes) + 1 for codes in coded) * self.row, np.int32)
+        for codes in coded:
             moves = suffix_automaton(codes.tolist())
-            table = np.empty((len(moves), self.row), np.int32)
+            table = space[offset : offset + len(moves) * self.row].reshape(len(moves), self.row)
             table[:] = offset + 1
             for c, to in moves[0].items():
                 table[:, c] = offset + to * self.row + 1
@@ -79,9 +81,8 @@ class CrossParser:
                     table[state, c] = offset + to * self.row
             self.starts.append(offset)
             self.bits.append(np.log2(max(2, len(codes))))
-            tables.append(table.reshape(-1))
             offset += table.size
-        self.table = np.concatenate(tables) if tables else np.empty(0, np.int32)
+        self.table = space[:offset]
 
     def _normalised(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Codes of all texts in a row, with one gap for each run of other characters, and the length of each text."""
