@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricelens.operators.dimensions import load_category_dimension, load_product_dimension
 from pricelens.operators.materialize import reusable
-from pricelens.operators.lines import daily_price_fact, daily_price_volume, kept_lines
+from pricelens.operators.lines import daily_price_fact, daily_price_volume, kept_lines, number_files
 from pricelens.sources import read_categories, read_products, read_quotes
 
 
@@ -29,13 +29,13 @@ def fact(spark: SparkSession, root: str, quotes: DataFrame | None = None, reuse:
     ``reuse=False`` skips materialising it, for callers that only write it once.
     """
     q = read_quotes(spark, root) if quotes is None else quotes
-    f = daily_price_fact(kept_lines(q))
+    f = daily_price_fact(number_files(kept_lines(q), q))
     return reusable(f) if reuse else f
 
 
 def fact_with_volume(spark: SparkSession, root: str) -> DataFrame:
     """Daily geometric-mean price with the day's usable volume ``q``."""
-    return reusable(daily_price_volume(lines(spark, root)))
+    return reusable(daily_price_volume(number_files(lines(spark, root), read_quotes(spark, root))))
 
 
 def arrived_before(quotes: DataFrame, instant) -> DataFrame:
