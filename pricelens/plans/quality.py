@@ -278,9 +278,8 @@ SELECT i.* FROM i JOIN g USING (dt) WHERE NOT g.blocked
 
 def daily_quality_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per day: files, input lines, valid lines, abnormal and filled prices, index change."""
-    from pricelens.plans.indices import price_index
-
-    checked = ln.validate_quotes(read_quotes(spark, root)).where(
+    quotes = read_quotes(spark, root).select(*ln.LINE_KEY, "product_id", "price", "sales_volume")
+    checked = ln.validate_quotes(quotes).where(
         F.col("reject_reason").isNull() | (F.col("reject_reason") != "bad_file")
     )
     per_day = checked.groupBy("dt").agg(
@@ -292,9 +291,8 @@ def daily_quality_metrics(spark: SparkSession, root: str) -> DataFrame:
     flagged, _ = qa.quarantine_abnormal(fact)
     abnormal = flagged.groupBy("dt").agg(F.count(F.lit(1)).alias("abnormal_rows"))
     filled = qa.fill_short_gaps(fact).where("is_filled").groupBy("dt").agg(F.count(F.lit(1)).alias("filled_rows"))
-    change = qa.publish_gate(overall_series(price_index(spark, root))).select(
-        "dt", F.col("change").alias("index_change")
-    )
+    index = ix.compute_price_index(fact, inputs.products(spark, root), inputs.categories(spark, root))
+    change = qa.publish_gate(overall_series(index)).select("dt", F.col("change").alias("index_change"))
     return (
         per_day.join(abnormal, "dt", "left")
         .join(filled, "dt", "left")
