@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions import round_half_even, top_category_id
-from pricelens.operators.lines import LINE_KEY, unique_lines
+from pricelens.operators.lines import LINE_KEY, lines_by_day
 from pricelens.operators.materialize import reusable
 from pricelens.operators.quantiles import exact_medians
 
@@ -22,7 +22,7 @@ def shop_price_dispersion(lines: DataFrame, products: DataFrame) -> DataFrame:
     """
     shops = lines.where(F.col("shop_id").isNotNull()).select("dt", "product_id", "shop_id", "price", *LINE_KEY)
     feed = F.substring_index("source_file", "/", 1).alias("feed")
-    prices = unique_lines(shops).groupBy("dt", "product_id", feed, "shop_id").agg(round_half_even(F.exp(F.avg(F.log("price"))), 4).alias("price"))
+    prices = lines_by_day(shops).groupBy("dt", "product_id", feed, "shop_id").agg(round_half_even(F.exp(F.avg(F.log("price"))), 4).alias("price"))
     ends = prices.groupBy("dt", "product_id").agg(
         F.count(F.lit(1)).alias("sources"),
         F.min(F.struct("price", "feed", "shop_id")).alias("low"),

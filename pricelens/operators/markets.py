@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.labels import ALL_CATEGORIES, CATEGORY_LEVEL, GEKS, OVERALL_LEVEL
-from pricelens.operators.lines import LINE_KEY, unique_lines
+from pricelens.operators.lines import LINE_KEY, lines_by_day
 from pricelens.operators.materialize import reusable
 
 SERIES = ["index_level", "category_name"]
@@ -29,7 +29,7 @@ def platform_price_gaps(lines: DataFrame, names: DataFrame) -> DataFrame:
     platform's code don't count, and lines without one are left out.
     """
     named = lines.select("dt", "product_id", F.trim("platform").alias("platform"), "price", *LINE_KEY).where("platform <> ''")
-    prices = unique_lines(named).groupBy("dt", "product_id", "platform").agg(F.avg(F.log("price")).alias("level"))
+    prices = lines_by_day(named).groupBy("dt", "product_id", "platform").agg(F.avg(F.log("price")).alias("level"))
     # As many entries as there are marketplaces.
     side_by_side = prices.groupBy("dt", "product_id").agg(F.collect_list(F.struct("platform", "level")).alias("all")).where(F.size("all") > 1)
     pairs = (
@@ -59,7 +59,7 @@ def all_products_index(lines: DataFrame, names: DataFrame) -> DataFrame:
     is the geometric mean of its comparisons with the first month by way of every month.
     Inputs are those of :func:`platform_price_gaps`. Work grows with the square of the number of months.
     """
-    sold = unique_lines(lines.where("sales_volume > 0").select("dt", "product_id", "price", "sales_volume", *LINE_KEY))
+    sold = lines_by_day(lines.where("sales_volume > 0").select("dt", "product_id", "price", "sales_volume", *LINE_KEY))
     monthly = sold.groupBy(_month(), "product_id").agg(F.sum("sales_volume").cast("double").alias("q"), F.sum(F.col("price") * F.col("sales_volume")).alias("amount"))
     monthly = reusable(monthly.select("month", "product_id", "q", (F.col("amount") / F.col("q")).alias("p")))
     a, b = (monthly.select("product_id", *[F.col(c).alias(f"{c}_{m}") for c in ("month", "p", "q")]) for m in "ab")
