@@ -26,10 +26,10 @@ def lines(spark: SparkSession, root: str, dating: str = "directory") -> DataFram
 def fact(spark: SparkSession, root: str, quotes: DataFrame | None = None, reuse: bool = True) -> DataFrame:
     """The daily price fact built from the raw quotes (or from ``quotes`` if given).
 
-    ``reuse=False`` skips materialising it, for callers that only write it once.
+    ``reuse=False`` skips materialising it and deals it out by ranges of days, for callers that only write it once.
     """
     q = read_quotes(spark, root) if quotes is None else quotes
-    f = daily_price_fact(number_files(kept_lines(q), q))
+    f = daily_price_fact(number_files(kept_lines(q), q), ranged=not reuse)
     return reusable(f) if reuse else f
 
 

@@ -75,7 +75,7 @@ def full_refresh_job(
     if not skip_daily:
         rejected = ln.validate_quotes(quotes).where(F.col("reject_reason").isNotNull())
         overwrite_table(rejected, lake.quarantine)
-        write_partitioned(inputs.fact(spark, raw_root, quotes, reuse=False), lake.fact, FACT_SORT)
+        write_partitioned(inputs.fact(spark, raw_root, quotes, reuse=False), lake.fact, FACT_SORT, ranged=True)
 
     categories = spark.read.parquet(lake.categories)
     products = spark.read.parquet(lake.products)
