@@ -89,28 +89,33 @@ def mad_outliers(fact: DataFrame, approx: bool = False) -> DataFrame:
     rows = fact.select(
         "dt", "product_id", "price", top_category_id("category_id").alias("top_category_id")
     )
-    stats = _median_stats(rows.where(F.col("top_category_id").isNotNull()), approx)
+    return _with_outliers(rows, rows, approx).select(
+        "dt", "product_id", "top_category_id", "price", "median_price", "mad", "is_outlier"
+    )
+
+
+def _with_outliers(rows: DataFrame, prices: DataFrame, approx: bool = False) -> DataFrame:
+    """``rows`` with the statistics of their day and category in ``prices``, and ``is_outlier``."""
+    stats = _median_stats(prices.where(F.col("top_category_id").isNotNull()), approx)
     dev = F.abs(F.col("price") - F.col("median_price"))
     flag = F.coalesce((F.col("mad") > 0) & (dev > F.lit(MAD_LIMIT) * F.col("mad")), F.lit(False))
-    return rows.join(stats, ["dt", "top_category_id"], "left").select(
-        "dt", "product_id", "top_category_id", "price", "median_price", "mad", flag.alias("is_outlier")
-    )
+    return rows.join(stats, ["dt", "top_category_id"], "left").withColumn("is_outlier", flag)
 
 
 def abnormal_flags(fact: DataFrame) -> DataFrame:
     """Every fact row with its jump flag and outlier flag, both computed on the whole fact."""
-    jumps = price_jump_flags(fact).select("dt", "product_id", "price", "is_jump")
-    outliers = mad_outliers(fact).select("dt", "product_id", "is_outlier")
-    return jumps.join(outliers, ["dt", "product_id"])
+    rows = fact.select("dt", "product_id", "price", top_category_id("category_id").alias("top_category_id"))
+    jumps = rows.withColumn("is_jump", _jump(F.col("price"), F.lag("price").over(_by_sku()), symmetric=False))
+    return _with_outliers(jumps, rows).select("dt", "product_id", "price", "is_jump", "is_outlier")
 
 
 def quarantine_abnormal(fact: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the fact into ``(flagged, kept)``: rows flagged as a jump or outlier, and the rest."""
-    flags = reusable(abnormal_flags(fact))
-    bad = F.col("is_jump") | F.col("is_outlier")
-    flagged = flags.where(bad).select("dt", "product_id", "price", "is_jump", "is_outlier")
-    kept = fact.join(flags.where(~bad).select("dt", "product_id"), ["dt", "product_id"], "left_semi")
-    return flagged, kept
+    """Split the fact into ``(flagged, kept)``: rows flagged as a jump or outlier, and the rest.
+
+    Only the flagged rows, a small part of the fact, are stored and looked up.
+    """
+    flagged = reusable(abnormal_flags(fact).where(F.col("is_jump") | F.col("is_outlier")))
+    return flagged, fact.join(flagged, ["dt", "product_id"], "left_anti")
 
 
 def _gaps(fact: DataFrame, data_end: Column | None) -> DataFrame:

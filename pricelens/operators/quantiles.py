@@ -2,11 +2,11 @@
 
 Spark's exact ``median`` keeps every distinct value of a group in one
 aggregation buffer, so a group as large as a third of the data lands on one
-task. Here a group is first cut into buckets at approximate quantiles (a
-bounded-size sketch), bucket sizes are counted, and the bucket holding each
-middle rank is found from cumulative counts; only the rows of those one or two
-buckets are ranked exactly. Every window spans at most one group's buckets or
-one bucket's distinct values, a small fraction of the group.
+task. Here a group is first cut into three buckets, just below and above its
+approximate median (from a bounded-size sketch). Bucket sizes are counted, and the bucket
+holding each middle rank is found from cumulative counts; only the rows of those one or two
+buckets are ranked exactly. That is nearly always the narrow bucket in the middle; the
+result is exact for any cuts.
 """
 
 from __future__ import annotations
@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from pricelens.operators.materialize import reusable
 
-# Buckets per group and the quantile sketch's accuracy (rank error 1/accuracy).
-BUCKETS = 128
-SKETCH_ACCURACY = 10_000
+# A group is cut one part of this many below and above its middle; the quantile sketch's accuracy (rank error 1/accuracy).
+BUCKETS = 100
+SKETCH_ACCURACY = 1000
 
 
 def _between(lo: Column, k: Column, hi: Column) -> Column:
@@ -41,19 +41,18 @@ def exact_medians(
     """
     g = list(group_cols)
     rows = values.where(F.col(value_col).isNotNull()).select(*g, F.col(value_col).cast("double").alias("v"))
-    probs = [i / buckets for i in range(1, buckets)]
     # One row per group: reused by every later step, so materialised once.
     sketch = reusable(
         rows.groupBy(*g).agg(
             F.count(F.lit(1)).alias("n"),
-            F.percentile_approx("v", probs, accuracy).alias("cuts"),
+            F.percentile_approx("v", [0.5 - 1 / buckets, 0.5 + 1 / buckets], accuracy).alias("cuts"),
         ),
         small=True,
     )
-    # Bucket = number of cuts strictly below the value: monotone in the value,
+    # Bucket = number of cuts (0 to 2) strictly below the value: monotone in the value,
     # and equal values share a bucket.
     bucketed = rows.join(sketch.select(*g, "cuts"), g).select(
-        *g, "v", F.size(F.filter("cuts", lambda c: c < F.col("v"))).alias("bucket")
+        *g, "v", ((F.col("cuts")[0] < F.col("v")).cast("int") + (F.col("cuts")[1] < F.col("v")).cast("int")).alias("bucket")
     )
 
     k1 = F.floor((F.col("n") + 1) / 2)
