@@ -179,6 +179,11 @@ class WordBpe:
         return " ".join([self.tokens[i] for i in ids if i in self.tokens])
 
 
+def _id_lists(ids: list[bytes]) -> pa.ListArray:
+    ends = np.cumsum([0, *(len(i) // 4 for i in ids)]).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), "<i4"))
+
+
 def encoder(path: str) -> Callable[[Column], Column]:
     """Turns a text into its token ids (``array<int>``) under the vocabulary file ``path``; null has none, as the empty text."""
 
@@ -187,9 +192,7 @@ def encoder(path: str) -> Callable[[Column], Column]:
         model = kept(("word bpe", path), lambda: WordBpe(path))
         for batch in batches:
             for first in range(0, len(batch), ROWS):
-                ids = model.encode([t or "" for t in batch[first : first + ROWS].to_pylist()])
-                ends = np.cumsum([0, *(len(i) // 4 for i in ids)]).astype(np.int32)
-                yield pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), "<i4"))
+                yield _id_lists(model.encode([t or "" for t in batch[first : first + ROWS].to_pylist()]))
 
     # Otherwise a query that uses the ids twice would encode twice.
     return encode.asNondeterministic()
@@ -208,13 +211,32 @@ def decoder(path: str) -> Callable[[Column], Column]:
     return decode
 
 
+def round_trip(path: str) -> Callable[[Column], Column]:
+    """Turns a text into its token ids and the text that these decode to (``struct<ids: array<int>, text: string>``).
+
+    Encoding and decoding in two steps keeps two Python workers for each task, both with a vocabulary
+    and the pieces met so far; here one does both.
+    """
+
+    @F.arrow_udf("struct<ids: array<int>, text: string>")
+    def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        model = kept(("word bpe", path), lambda: WordBpe(path))
+        for batch in batches:
+            for first in range(0, len(batch), ROWS):
+                ids = model.encode([t or "" for t in batch[first : first + ROWS].to_pylist()])
+                texts = pa.array([model.decode(np.frombuffer(i, "<i4").tolist()) for i in ids], pa.string())
+                yield pa.StructArray.from_arrays([_id_lists(ids), texts], ["ids", "text"])
+
+    return code.asNondeterministic()
+
+
 def word_token_digest(spark: SparkSession, root: str) -> DataFrame:
     """How many word tokens each document has, with checksums of their ids and of the text they decode to."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    encoded = read_table(spark, root, "documents").select("doc_id", encoder(path)("text").alias("ids"))
-    return encoded.select(
+    coded = read_table(spark, root, "documents").select("doc_id", round_trip(path)("text").alias("coded"))
+    return coded.select("doc_id", "coded.ids", "coded.text").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(decoder(path)("ids"), 256).alias("decoded_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )

@@ -54,6 +54,11 @@ def test_digest_of_the_table(spark, small_root, library):
     assert {r[0]: tuple(r)[1:] for r in word_token_digest(spark, small_root).collect()} == want
 
 
+def test_digest_keeps_one_worker_for_each_task(spark, small_root):
+    plan = word_token_digest(spark, small_root)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_odd_rows_and_unknown_ids(spark, path, library):
     docs = with_clashes(spark.createDataFrame(odd_rows(), SCHEMA))
     rows = docs.withColumn("ids", encoder(path)("text")).withColumn("back", decoder(path)("ids")).collect()
