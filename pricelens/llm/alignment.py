@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from pricelens.llm.tables import read_table, stored
-from pricelens.llm.tokens import KNOWN_SIZE, Encoder
+from pricelens.llm.tokens import Encoder
 from pricelens.llm.worker import kept
 
 #: What ``sentencepiece`` writes for a space.
 SPACE = "\u2581"
 ROWS = 500
+#: Characters and ids of words that a worker remembers.
+KNOWN_SIZE = 12_000_000
 #: Longer texts are cut into stretches of about so many tokens, which are merged side by side.
 STRETCH = 400
 #: Links that are counted at once.

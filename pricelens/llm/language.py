@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pricelens.llm.cross_parsing import CrossParser
 from pricelens.llm.tables import read_table
-from pricelens.llm.worker import kept
+from pricelens.llm.worker import chunks, kept
 
 UNKNOWN = "und"
 #: Characters over which a lead in bits per character counts for the score.
@@ -42,23 +42,12 @@ def sample_languages(labelled: DataFrame, excerpts: int = 50, chars: int = 300)
 
 
 def _identify(samples: Broadcast, name: str) -> Callable[[Column], Column]:
-    def chunks(texts: list[str]) -> Iterator[list[str]]:
-        part, size = [], 0
-        for text in texts:
-            part.append(text)
-            size += len(text)
-            if size > CHUNK:
-                yield part
-                part, size = [], 0
-        if part:
-            yield part
-
     @F.arrow_udf("lang string, score double, bits double")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         parser = kept(("languages", name), lambda: CrossParser(samples.value))
         for batch in batches:
             out = []
-            for texts in chunks([t or "" for t in batch.to_pylist()]):
+            for texts in chunks([t or "" for t in batch.to_pylist()], CHUNK):
                 bits, lengths = parser.parse(texts)
                 for own, length, text in zip(bits, lengths, texts):
                     if not len(own) or not length or length == 1 and not parser.has_letter(text):
@@ -69,7 +58,8 @@ def _identify(samples: Broadcast, name: str) -> Callable[[Column], Column]:
                     out.append({"lang": parser.names[best], "score": float(share), "bits": float(own[best])})
             yield pa.array(out, pa.struct([("lang", pa.string()), ("score", pa.float64()), ("bits", pa.float64())]))
 
-    return identify
+    # Otherwise a filter on the result parses every text again, in a second Python worker.
+    return identify.asNondeterministic()
 
 
 def identify_language(docs: DataFrame, samples: dict[str, str]) -> DataFrame:

@@ -18,12 +18,15 @@ from tokenizers import Tokenizer
 
 from pricelens.llm.tables import read_table, shared_path
 from pricelens.llm.token_file import TokenFileReader, TokenFileWriter
-from pricelens.llm.worker import kept
+from pricelens.llm.worker import chunks, kept
 
 #: A space between two blanks: byte-level pre-tokenization doesn't always start a piece there.
 INNER_SPACE = re.compile(r" (?<=\s )\s")
-#: Characters and ids of pieces that a worker remembers.
-KNOWN_SIZE = 12_000_000
+#: Characters and ids of pieces that a worker remembers before it forgets those that the texts at hand don't use.
+#: Most pieces are met only once, so remembering more takes much memory and saves little time.
+KNOWN_SIZE = 4_000_000
+#: Characters cut into pieces at once.
+CHUNK = 1_000_000
 #: Byte-level models spell each byte as one character: printable ones as in Latin-1, all others from U+0100 on.
 SPELLED = {b: 256 + i for i, b in enumerate(b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))}
 #: Below this character, ``str.isalpha`` and the pre-tokenizer agree about letters in every version of Unicode.
@@ -37,8 +40,8 @@ class Encoder:
 
     Strings of special tokens in a text become their ids, or with ``plain`` are ordinary text. With a byte-level
     tokenizer each space in a text starts a new piece, so texts are cut there and
-    the library encodes each distinct piece once; the pieces are kept, up to
-    ``KNOWN_SIZE``. A piece of Latin letters needs no further cutting and goes
+    the library encodes each distinct piece once; the pieces are kept, beyond
+    ``KNOWN_SIZE`` only those in use. A piece of Latin letters needs no further cutting and goes
     to the library's model directly. Texts with runs of blanks and other
     tokenizers are encoded whole.
     """
@@ -86,16 +89,24 @@ class Encoder:
         for piece, ids in zip(rest, self._encode(rest)):
             self._keep(piece, ids)
 
+    def _forget(self, used: set[str]) -> None:
+        """Keeps only pieces that are ``used``."""
+        self.pieces = {p: self.pieces[p] for p in used if p in self.pieces}
+        self.size = sum(len(p) + len(ids) // self.width for p, ids in self.pieces.items())
+
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
-        cut = [t.split(" ") if self.by_piece and not INNER_SPACE.search(t) else None for t in texts]
-        # The first piece has no space before it, so it is known under another name.
-        for pieces in filter(None, cut):
-            pieces[1:] = [f" {p}" for p in pieces[1:]]
-        if self.size > KNOWN_SIZE:
-            self.pieces, self.size = {}, 0
-        self._learn({p for pieces in cut if pieces for p in pieces} - self.pieces.keys())
-        for text, pieces in zip(texts, cut):
-            yield b"".join(map(self.pieces.__getitem__, pieces)) if pieces else self._encode([text])[0]
+        for part in chunks(texts, CHUNK):
+            cut = [t.split(" ") if self.by_piece and not INNER_SPACE.search(t) else None for t in part]
+            # The first piece has no space before it, so it is known under another name.
+            for pieces in filter(None, cut):
+                pieces[1:] = [f" {p}" for p in pieces[1:]]
+            used = {p for pieces in cut if pieces for p in pieces}
+            if self.size > KNOWN_SIZE:
+                self._forget(used)
+            # Subtracting the keys would go through all known pieces.
+            self._learn({p for p in used if p not in self.pieces})
+            for text, pieces in zip(part, cut):
+                yield b"".join(map(self.pieces.__getitem__, pieces)) if pieces else self._encode([text])[0]
 
 
 def _files(uri: str) -> tuple[fs.FileSystem, str]:

@@ -65,3 +65,9 @@ def test_odd_rows_and_empty_tables(spark):
         assert (r["language"]["lang"] == "und") == (not any(c.isalpha() for c in r["text"] or ""))
     assert {r["language"]["lang"] for r in identify_language(df, {}).collect()} == {"und"}
     assert identify_language(df.limit(0), samples).count() == 0
+
+
+def test_texts_are_parsed_once_when_the_result_is_filtered_and_used(spark):
+    found = identify_language(spark.createDataFrame(odd_rows(), SCHEMA), {"en": "and the of to and not"})
+    known = found.where("language.bits < 7").select("doc_id", "language.lang")
+    assert known._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1

@@ -10,6 +10,7 @@ import pytest
 import zstandard
 from tokenizers import Tokenizer
 
+from pricelens.llm import tokens
 from pricelens.llm.token_file import TokenFileReader, TokenFileWriter
 from pricelens.llm.tokens import KNOWN_SIZE, Encoder, _files, read_tokens, token_output, write_tokens
 from tests.llm.corpus import SCHEMA, odd_rows, table_rows, with_clashes
@@ -58,6 +59,20 @@ def test_ids_never_depend_on_earlier_texts(path, plain):
         assert [np.frombuffer(b, f"<u{encoder.width}").tolist() for b in encoder(texts)] == [e.ids for e in want]
 
 
+def test_encoder_forgets_pieces_that_are_no_longer_used(path, monkeypatch):
+    """Made-up words, each in one text only, and two that all texts share; all in a single batch."""
+    monkeypatch.setattr(tokens, "KNOWN_SIZE", 500)
+    monkeypatch.setattr(tokens, "CHUNK", 200)
+    encoder = Encoder(path)
+    texts = [f"the river {''.join(chr(97 + int(c)) for c in str(i * 7919))} {i}" for i in range(400)]
+    largest, got = 0, []
+    for ids in encoder(texts):
+        largest = max(largest, encoder.size)
+        got.append(np.frombuffer(ids, f"<u{encoder.width}").tolist())
+    assert got == [e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert largest < 1200 and {"the", " river"} <= encoder.pieces.keys()
+
+
 def test_folders_in_object_stores_are_known():
     """Made-up address; nothing is read."""
     assert _files("s3a://made-up-bucket/tokens?region=eu-west-1")[1] == "made-up-bucket/tokens"
