@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Hashable, Iterator
 from typing import TypeVar
 
@@ -12,6 +13,15 @@ T = TypeVar("T")
 _kept: dict[Hashable, object] = {}
 
 
+def release() -> None:
+    """Gives freed memory back to the system, which an idle worker would keep beside the busy ones and Spark itself."""
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library keeps much, and only it has this function.
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def kept(key: Hashable, build: Callable[[], T]) -> T:
     """What ``build`` returned when ``key`` was first asked for.
 
@@ -21,7 +31,7 @@ def kept(key: Hashable, build: Callable[[], T]) -> T:
     """
     if key not in _kept:
         _kept.clear()
-        pa.default_memory_pool().release_unused()
+        release()
         _kept[key] = build()
     return _kept[key]
 

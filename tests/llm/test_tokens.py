@@ -73,6 +73,22 @@ def test_encoder_forgets_pieces_that_are_no_longer_used(path, monkeypatch):
     assert largest < 1200 and {"the", " river"} <= encoder.pieces.keys()
 
 
+def test_new_words_reach_the_library_together(path):
+    """Made-up words with marks, each of which is met once."""
+    encoder, strings = Encoder(path), []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            strings.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    tokenizer, encoder.tokenizer = encoder.tokenizer, Counting()
+    texts = [" ".join(f"{chr(97 + i)}{chr(97 + j)}ré{i * j}!" for j in range(26)) for i in range(26)]
+    got = [np.frombuffer(ids, f"<u{encoder.width}").tolist() for ids in encoder(texts)]
+    assert got == [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert len(strings) < 2 * len(texts)
+
+
 def test_folders_in_object_stores_are_known():
     """Made-up address; nothing is read."""
     assert _files("s3a://made-up-bucket/tokens?region=eu-west-1")[1] == "made-up-bucket/tokens"
