@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm.tables import read_table
-from pricelens.llm.worker import kept
+from pricelens.llm.worker import kept, release
 
 #: Bytes of UTF-8 text that belong to words, in lower case; all others separate words.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -98,6 +98,7 @@ def _scan(items, window: int, name: str) -> Callable[[Column, Column], Column]:
         find = kept(("benchmark", name), lambda: WindowFinder(items.value, window)).find
         for texts, earlier in batches:
             yield pa.array([find(t.as_py(), e.as_py()) for t, e in zip(texts, earlier)], _FOUND_TYPE)
+        release()
 
     return scan
 

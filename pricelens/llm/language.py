@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pricelens.llm.cross_parsing import CrossParser
 from pricelens.llm.tables import read_table
-from pricelens.llm.worker import chunks, kept
+from pricelens.llm.worker import chunks, kept, release
 
 UNKNOWN = "und"
 #: Characters over which a lead in bits per character counts for the score.
@@ -57,6 +57,7 @@ def _identify(samples: Broadcast, name: str) -> Callable[[Column], Column]:
                     share = 1 / np.exp2((own[best] - own) * EVIDENCE).sum()
                     out.append({"lang": parser.names[best], "score": float(share), "bits": float(own[best])})
             yield pa.array(out, pa.struct([("lang", pa.string()), ("score", pa.float64()), ("bits", pa.float64())]))
+        release()
 
     # Otherwise a filter on the result parses every text again, in a second Python worker.
     return identify.asNondeterministic()
